@@ -178,6 +178,7 @@ def canonical_rows(interpreted: DataFrame) -> DataFrame:
     """Good records with money effect as canonical batch rows."""
     return interpreted.where(F.col("reason").isNull() & F.col("has_effect")).select(
         "load_id",
+        "loaded_at",
         "source_file",
         "record_no",
         "account_id",

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.amounts import parse_amount
 from tallyline.operators import checks, duplicates, layouts, sketches, tagging
 from tallyline.plans import reports
+from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
-from tallyline.session import output_dir
+from tallyline.session import input_fingerprint, output_dir
 from tallyline.sources import downloads as D
 from tallyline.sources import tables as T
 
@@ -225,7 +226,7 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical transaction rows of every accepted run."""
-    return _batch(spark, tables_dir).rows
+    return _batch(spark, tables_dir).rows.drop("loaded_at")
 
 
 def normalize_split_memo(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,3 +267,85 @@ def normalize_split_card(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_transaction_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card downloads dated by transaction date (layout L8)."""
     return _batch(spark, tables_dir).layout_rows("L8")
+
+
+# ---------------------------------------------------------------- loads
+
+
+def _load(spark: SparkSession, tables_dir: str) -> LedgerLoad:
+    return LedgerLoad(
+        _batch(spark, tables_dir),
+        T.ledger_entries(spark, tables_dir),
+        T.ledger_accounts(spark, tables_dir),
+        T.tag_rules(spark, tables_dir),
+    )
+
+
+def _applied(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    names = ["download_files", "download_lines", "ledger_accounts", "ledger_entries", "tag_rules"]
+    version = input_fingerprint(spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names])
+    return apply_load(_load(spark, tables_dir), output_dir(spark, "ledger"), version)
+
+
+def new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts of accepted runs whose id the stored ledger has never seen."""
+    return _load(spark, tables_dir).new_accounts
+
+
+def new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloaded rows of all accepted runs that the stored ledger does not hold yet."""
+    return _load(spark, tables_dir).unseen.select(
+        "source_file", "record_no", "account_id", "transaction_date", "amount", "transaction_type", "description"
+    )
+
+
+def assign_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fresh id above every stored id for each new transaction."""
+    return _load(spark, tables_dir).new_transactions_with_ids.select("source_file", "record_no", "transaction_id")
+
+
+def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalize, stage and load every accepted run, retag, and write the ledger as a new version."""
+    return _applied(spark, tables_dir)[0]
+
+
+def load_ledger_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored accounts after all accepted runs (written with the ledger version)."""
+    return _applied(spark, tables_dir)[1]
+
+
+def report_top_totals_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report over the freshly loaded and retagged ledger."""
+    txns, accts = _applied(spark, tables_dir)
+    return reports.report_top_totals(txns, accts)
+
+
+def overlap_blocked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and account: rows added and rows blocked as already stored."""
+    return _load(spark, tables_dir).overlap
+
+
+def lost_repeat_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identical purchases whose extra copies the deduplication rule drops."""
+    return _load(spark, tables_dir).lost_repeats
+
+
+def backdated_additions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Added rows dated before what the ledger already held for the account."""
+    return _load(spark, tables_dir).backdated
+
+
+def account_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads whose account attributes differ from the stored account."""
+    return _load(spark, tables_dir).name_conflicts
+
+
+def retag_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute every stored tag and write the retagged ledger as a new version."""
+    entries = T.ledger_entries(spark, tables_dir)
+    version = input_fingerprint(
+        spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in ("ledger_entries", "tag_rules")]
+    )
+    path = f"{output_dir(spark, 'retagged')}/version={version}"
+    tagging.retag(entries, T.tag_rules(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -128,7 +128,7 @@ class DownloadBatch:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """Canonical rows of accepted runs: the normalized batch."""
+        """Canonical rows of accepted runs: the normalized batch (with the run's ``loaded_at``)."""
         return self.only_accepted(self.rows_all_runs)
 
     @cached_property

@@ -81,6 +81,37 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file (overwriting), e.g. to commit a written table version."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short stable token of the given inputs: their paths, sizes and modification times."""
+    import hashlib
+
+    h = hashlib.sha1()
+    for p in sorted(paths):
+        fs, hpath = _fs(spark, p)
+        h.update(p.encode("utf-8"))
+        if fs.exists(hpath):
+            summary = fs.getContentSummary(hpath)
+            status = fs.getFileStatus(hpath)
+            h.update(f"{summary.getLength()}:{status.getModificationTime()}".encode("utf-8"))
+    return h.hexdigest()[:16]
+
+
 __all__ = [
     "RECOMMENDED_CONF",
     "checkpoint_root",
@@ -89,5 +120,7 @@ __all__ = [
     "path_exists",
     "local_path",
     "materialize",
+    "write_marker",
+    "input_fingerprint",
     "os",
 ]
