@@ -19,6 +19,8 @@ from tallyline.plans import reports
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
 from tallyline.session import input_fingerprint, output_dir
+from tallyline.sinks import csv_export, staging
+from tallyline.streaming import reports as stream_reports
 from tallyline.sources import downloads as D
 from tallyline.sources import tables as T
 
@@ -124,7 +126,9 @@ def approx_top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> DownloadBatch:
-    return DownloadBatch(T.download_files(spark, tables_dir), T.download_lines(spark, tables_dir))
+    names = ["download_files", "download_lines"]
+    key = input_fingerprint(spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names], code=True)
+    return DownloadBatch(T.download_files(spark, tables_dir), T.download_lines(spark, tables_dir), key)
 
 
 def scan_download_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,3 +353,48 @@ def retag_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{output_dir(spark, 'retagged')}/version={version}"
     tagging.retag(entries, T.tag_rules(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- exports and staging
+
+
+def export_accounts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV export of each accepted run's accounts, read back as written."""
+    batch = _batch(spark, tables_dir)
+    accounts = batch.accepted_accounts.select("load_id", *csv_export.ACCOUNT_EXPORT_COLUMNS)
+    return csv_export.export_accounts(accounts, output_dir(spark, "exports/accounts"))
+
+
+def export_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV export of each accepted run's normalized transactions, read back as text."""
+    return csv_export.export_transactions(_batch(spark, tables_dir).rows, output_dir(spark, "exports/transactions"))
+
+
+def _latest_run_stage(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    batch = _batch(spark, tables_dir)
+    latest = batch.accepted_runs.orderBy(F.desc("loaded_at"), F.desc("load_id")).select("load_id").limit(1).collect()
+    run = latest[0].load_id if latest else None
+    accounts = batch.accepted_accounts.where(F.col("load_id") == F.lit(run))
+    rows = batch.rows.where(F.col("load_id") == F.lit(run))
+    return accounts, rows
+
+
+def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the stage tables with the most recent accepted run; return the stage transactions."""
+    accounts, rows = _latest_run_stage(spark, tables_dir)
+    return staging.refresh_stage(accounts, rows, output_dir(spark, "stage_tables"))[1]
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_report_top_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored entries into the flagship report; return the report once all have arrived."""
+    entries_path = f"{tables_dir.rstrip('/')}/ledger_entries.parquet"
+    key = input_fingerprint(spark, [entries_path, f"{tables_dir.rstrip('/')}/ledger_accounts.parquet"], code=True)
+    root = f"{output_dir(spark, 'streams/report_top_totals')}/{key}"
+    query = stream_reports.start_report_stream(
+        spark, entries_path, T.ledger_accounts(spark, tables_dir), f"{root}/totals", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return stream_reports.report_from_totals(spark.read.parquet(f"{root}/totals"))

@@ -23,15 +23,17 @@ RUN_ORDER = ["loaded_at", "load_id"]
 class DownloadBatch:
     """All derived views of a manifest and its raw lines, built lazily and shared."""
 
-    def __init__(self, manifest: DataFrame, lines: DataFrame):
+    def __init__(self, manifest: DataFrame, lines: DataFrame, stage_key: str | None = None):
+        """``stage_key``: a fingerprint of the inputs; staged tables are then reused across jobs."""
         self.manifest = manifest
         self.lines = lines
+        self.stage_key = stage_key
 
     # ---- scanning
     @cached_property
     def records(self) -> DataFrame:
-        """Every CSV record of every delivered listed file, with its manifest columns."""
-        return D.scan_records(self.manifest, self.lines)
+        """Every CSV record of every delivered listed file, with its manifest columns (staged)."""
+        return materialize(D.scan_records(self.manifest, self.lines), "records", self.stage_key)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -45,7 +47,7 @@ class DownloadBatch:
         Written once as a staging table: bad records, run validation and the normalized rows
         all read it.
         """
-        return materialize(layouts.interpret(self.cells), "interpreted_records")
+        return materialize(layouts.interpret(self.cells), "interpreted_records", self.stage_key)
 
     @cached_property
     def delivered(self) -> DataFrame:

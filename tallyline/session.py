@@ -68,16 +68,27 @@ def local_path(path: str) -> str:
 
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, key: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table below the checkpoint root and return it read back.
 
     Used for expensive intermediate results that several steps read (a staging table): it cuts
     the lineage, so a lost executor does not recompute the whole upstream plan, and it gives
     the optimizer a plain scan instead of a deep expression tree.
+
+    With a ``key`` (a fingerprint of the inputs) the table lives at a stable path and is
+    committed with a marker file; later calls with the same key read the committed table
+    instead of recomputing it. Without a key every call writes a new table.
     """
     spark = df.sparkSession
-    path = fresh_dir(spark, f"stage/{name}")
-    df.write.mode("overwrite").parquet(path)
+    if key is None:
+        path = fresh_dir(spark, f"stage/{name}")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    path = f"{output_dir(spark, 'stage')}/{key}/{name}"
+    marker = f"{path}/_COMMITTED"
+    if not path_exists(spark, marker):
+        df.write.mode("overwrite").parquet(path)
+        write_marker(spark, marker, key)
     return spark.read.parquet(path)
 
 
@@ -97,11 +108,28 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short stable token of the given inputs: their paths, sizes and modification times."""
+def _code_digest() -> str:
+    """Digest of this package's source, so staged tables never outlive a code change."""
+    import hashlib
+    import pathlib
+
+    h = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parent
+    for p in sorted(root.rglob("*.py")):
+        h.update(p.read_bytes())
+    return h.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str], code: bool = False) -> str:
+    """A short stable token of the given inputs: their paths, sizes and modification times.
+
+    With ``code=True`` the package's source digest is included too.
+    """
     import hashlib
 
     h = hashlib.sha1()
+    if code:
+        h.update(_code_digest().encode("utf-8"))
     for p in sorted(paths):
         fs, hpath = _fs(spark, p)
         h.update(p.encode("utf-8"))
