@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.amounts import parse_amount
-from tallyline.operators import checks, duplicates, layouts, sketches, tagging
+from tallyline.operators import checks, duplicates, households, layouts, sketches, suggest, tagging, transfers
 from tallyline.plans import reports
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
-from tallyline.session import input_fingerprint, output_dir
+from tallyline.session import checkpoint_root, input_fingerprint, output_dir
 from tallyline.sinks import csv_export, staging
 from tallyline.streaming import reports as stream_reports
 from tallyline.sources import downloads as D
@@ -398,3 +398,22 @@ def stream_report_top_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return stream_reports.report_from_totals(spark.read.parquet(f"{root}/totals"))
+
+
+# ---------------------------------------------------------------- analysis
+
+
+def household_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households of accounts that move money between each other."""
+    checkpoint_root(spark)
+    return households.household_groups(T.ledger_entries(spark, tables_dir), T.ledger_accounts(spark, tables_dir))
+
+
+def match_internal_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outgoing transfers paired one to one with the incoming transfers they funded."""
+    return transfers.match_transfers(T.ledger_entries(spark, tables_dir))
+
+
+def suggest_merchant_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested tags for untagged (and held-out) transactions, learned from tagged ones."""
+    return suggest.suggest_tags(T.ledger_entries(spark, tables_dir))

@@ -285,3 +285,38 @@ class Model:
                     first[m.account_id] = dict(account_id=m.account_id, institution=m.institution,
                                                account_name=m.account_name, account_type=m.account_type, source_file=f)
         return list(first.values())
+
+
+def households(entries: pd.DataFrame, accounts: pd.DataFrame) -> list[dict]:
+    """Connected components of transfer links, by brute-force pairing and union-find."""
+    parent = {}
+
+    def find(a):
+        parent.setdefault(a, a)
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    rows = [
+        r for r in entries.itertuples(index=False)
+        if r.description is not None and r.amount != 0 and r.account_id is not None
+        and ("TRANSFER" in r.description.upper() or "PAYMENT" in r.description.upper())
+    ]
+    by_key = defaultdict(list)
+    for r in rows:
+        by_key[(r.transaction_date, abs(r.amount))].append(r)
+    for group in by_key.values():
+        for a in group:
+            for b in group:
+                if a.account_id != b.account_id and a.amount == -b.amount:
+                    union(a.account_id, b.account_id)
+    ids = set(int(x) for x in accounts.account_id.dropna()) | set(parent)
+    comp = {i: find(i) for i in ids}
+    size = Counter(comp.values())
+    return [dict(account_id=i, group_id=comp[i], group_size=size[comp[i]]) for i in ids]
