@@ -20,7 +20,9 @@ from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
 from tallyline.session import checkpoint_root, input_fingerprint, output_dir
 from tallyline.sinks import csv_export, staging
+from tallyline.streaming import downloads as stream_downloads
 from tallyline.streaming import reports as stream_reports
+from tallyline.streaming.downloads import DownloadStream
 from tallyline.sources import downloads as D
 from tallyline.sources import tables as T
 
@@ -417,3 +419,36 @@ def match_internal_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suggest_merchant_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested tags for untagged (and held-out) transactions, learned from tagged ones."""
     return suggest.suggest_tags(T.ledger_entries(spark, tables_dir))
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str, extra: list[str]) -> DownloadStream:
+    base = tables_dir.rstrip("/")
+    paths = [f"{base}/{n}.parquet" for n in ["download_files", "download_lines", *extra]]
+    key = input_fingerprint(spark, paths, code=True)
+    return DownloadStream(
+        spark,
+        f"{base}/download_files.parquet",
+        f"{base}/download_lines.parquet",
+        f"{output_dir(spark, 'streams/' + name)}/{key}",
+    )
+
+
+def stream_normalize_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalize downloads as they stream in, releasing each complete accepted run once."""
+    stream = _stream(spark, tables_dir, "normalize_downloads", [])
+    stream.ingest()
+    return stream_downloads.normalize_stream(stream, end_of_input=True)
+
+
+def stream_download_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load streamed download runs into the ledger as each complete run lands."""
+    stream = _stream(spark, tables_dir, "download_loads", ["ledger_entries", "ledger_accounts", "tag_rules"])
+    stream.ingest()
+    txns, _ = stream_downloads.load_stream(
+        stream,
+        T.ledger_entries(spark, tables_dir),
+        T.ledger_accounts(spark, tables_dir),
+        T.tag_rules(spark, tables_dir),
+        end_of_input=True,
+    )
+    return txns
