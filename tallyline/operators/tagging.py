@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import like_without_escape
+from tallyline.session import spread
 
 # The rule table is configuration; refuse to compile an unbounded one into an expression.
 MAX_RULES = 5000
@@ -104,8 +105,11 @@ def tag_of_priority(rules: list[Rule], priority: Column) -> Column:
 
 
 def with_upper_description(df: DataFrame, description: str = "description") -> DataFrame:
-    """Add the upper-cased description once, so the rules do not recompute it per pattern."""
-    return df.withColumn(UPPER_COLUMN, F.upper(F.col(description)))
+    """Add the upper-cased description once, so the rules do not recompute it per pattern.
+
+    Rule matching is CPU-bound per row, so a narrow input is first spread over all cores.
+    """
+    return spread(df).withColumn(UPPER_COLUMN, F.upper(F.col(description)))
 
 
 def tag_expression(rules: list[Rule], amount: str = "amount") -> Column:
@@ -175,26 +179,41 @@ def rule_hit_counts(entries: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def tag_changes(entries: DataFrame, rules: DataFrame) -> DataFrame:
-    """Entries whose stored tag differs from the recomputed one (NULL on one side counts)."""
+    """Entries whose stored tag differs from the recomputed one (NULL on one side counts).
+
+    The comparison is evaluated inside a one-element generator rather than as a filter: a filter
+    would be pushed below the projection that computes the tag, evaluating the whole rule chain
+    twice per row and before the rows are spread over the cores.
+    """
     compiled = load_rules(rules)
-    return (
-        apply_tags(entries.select("transaction_id", "description", "amount", "merchant_tag"), compiled, "new_tag")
-        .select("transaction_id", F.col("merchant_tag").alias("old_tag"), "new_tag")
-        .where(~F.col("old_tag").eqNullSafe(F.col("new_tag")))
+    tagged = apply_tags(
+        entries.select("transaction_id", "description", "amount", "merchant_tag"), compiled, "new_tag"
+    ).select(
+        "transaction_id",
+        F.col("merchant_tag").alias("old_tag"),
+        "new_tag",
+        (~F.col("merchant_tag").eqNullSafe(F.col("new_tag"))).alias("_changed"),
     )
+    row = F.struct("transaction_id", "old_tag", "new_tag", "_changed")
+    return tagged.select(F.inline(F.filter(F.array(row), lambda r: r["_changed"]))).drop("_changed")
 
 
 def untagged_descriptions(entries: DataFrame, rules: DataFrame) -> DataFrame:
-    """Descriptions no current rule tags, with frequency, money and date range."""
+    """Descriptions no current rule tags, with frequency, money and date range.
+
+    One aggregation per description counts only its untagged rows; descriptions without any
+    are dropped after the aggregation, so the rule chain runs once per row.
+    """
     compiled = load_rules(rules)
+    untagged = F.col("_tag").isNull()
     return (
-        apply_tags(entries, compiled, "_tag")
-        .where(F.col("_tag").isNull())
+        apply_tags(entries.select("description", "amount", "transaction_date"), compiled, "_tag")
         .groupBy("description")
         .agg(
-            F.count(F.lit(1)).alias("count_transactions"),
-            F.sum("amount").cast("decimal(22,2)").alias("total_amount"),
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
+            F.count(F.when(untagged, True)).alias("count_transactions"),
+            F.sum(F.when(untagged, F.col("amount"))).cast("decimal(22,2)").alias("total_amount"),
+            F.min(F.when(untagged, F.col("transaction_date"))).alias("first_date"),
+            F.max(F.when(untagged, F.col("transaction_date"))).alias("last_date"),
         )
+        .where(F.col("count_transactions") > 0)
     )

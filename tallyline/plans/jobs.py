@@ -452,3 +452,16 @@ def stream_download_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
         end_of_input=True,
     )
     return txns
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values that occur more than once where the ledger and the manifest require uniqueness."""
+    manifest = T.download_files(spark, tables_dir)
+    delivered = D.delivered_files(manifest, T.download_lines(spark, tables_dir))
+    parts = [
+        checks.duplicate_keys(T.ledger_accounts(spark, tables_dir), "account_id", "ledger_accounts.account_id"),
+        checks.duplicate_keys(T.ledger_entries(spark, tables_dir), "transaction_id", "ledger_entries.transaction_id"),
+        checks.duplicate_keys(manifest, "source_file", "download_files.source_file"),
+        checks.duplicate_run_accounts(delivered),
+    ]
+    return reduce(DataFrame.unionByName, parts)

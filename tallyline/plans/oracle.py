@@ -147,7 +147,61 @@ FROM download_files f
 WHERE EXISTS (SELECT 1 FROM download_lines l WHERE l.source_file = f.source_file)
 """
 
+CHECK_UNIQUE_KEYS = """
+SELECT 'ledger_accounts.account_id' AS check_name, CAST(account_id AS VARCHAR) AS key_value, COUNT(*) AS n
+FROM ledger_accounts WHERE account_id IS NOT NULL GROUP BY account_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'ledger_entries.transaction_id', CAST(transaction_id AS VARCHAR), COUNT(*)
+FROM ledger_entries WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'download_files.source_file', source_file, COUNT(*)
+FROM download_files WHERE source_file IS NOT NULL GROUP BY source_file HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'run_account', CAST(load_id AS VARCHAR) || '/' || CAST(account_id AS VARCHAR), COUNT(*)
+FROM download_files f
+WHERE load_id IS NOT NULL AND account_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM download_lines l WHERE l.source_file = f.source_file)
+GROUP BY load_id, account_id HAVING COUNT(*) > 1
+"""
+
+CHECK_NOT_NULL = """
+SELECT 'ledger_accounts' AS table_name, CAST(account_id AS VARCHAR) AS row_key, c AS column_name
+FROM (
+  SELECT account_id, UNNEST([
+    CASE WHEN account_id IS NULL THEN 'account_id' END,
+    CASE WHEN institution IS NULL THEN 'institution' END,
+    CASE WHEN account_name IS NULL THEN 'account_name' END,
+    CASE WHEN account_type IS NULL THEN 'account_type' END,
+    CASE WHEN source_file IS NULL THEN 'source_file' END]) AS c
+  FROM ledger_accounts) WHERE c IS NOT NULL
+UNION ALL
+SELECT 'ledger_entries', CAST(transaction_id AS VARCHAR), c
+FROM (
+  SELECT transaction_id, UNNEST([
+    CASE WHEN transaction_id IS NULL THEN 'transaction_id' END,
+    CASE WHEN account_id IS NULL THEN 'account_id' END,
+    CASE WHEN transaction_date IS NULL THEN 'transaction_date' END,
+    CASE WHEN amount IS NULL THEN 'amount' END,
+    CASE WHEN transaction_type IS NULL THEN 'transaction_type' END]) AS c
+  FROM ledger_entries) WHERE c IS NOT NULL
+UNION ALL
+SELECT 'download_files', source_file, c
+FROM (
+  SELECT source_file, UNNEST([
+    CASE WHEN source_file IS NULL THEN 'source_file' END,
+    CASE WHEN load_id IS NULL THEN 'load_id' END,
+    CASE WHEN loaded_at IS NULL THEN 'loaded_at' END,
+    CASE WHEN account_id IS NULL THEN 'account_id' END,
+    CASE WHEN institution IS NULL THEN 'institution' END,
+    CASE WHEN account_name IS NULL THEN 'account_name' END,
+    CASE WHEN account_type IS NULL THEN 'account_type' END,
+    CASE WHEN skip_before_header IS NULL THEN 'skip_before_header' END]) AS c
+  FROM download_files) WHERE c IS NOT NULL
+"""
+
 ORACLE_SQL = {
+    "check_unique_keys": CHECK_UNIQUE_KEYS,
+    "check_not_null": CHECK_NOT_NULL,
     "report_top_totals": REPORT_TOP_TOTALS,
     "report_by_account": REPORT_BY_ACCOUNT,
     "report_top_counts": REPORT_TOP_COUNTS,

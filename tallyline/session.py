@@ -140,6 +140,22 @@ def input_fingerprint(spark: SparkSession, paths: list[str], code: bool = False)
     return h.hexdigest()[:16]
 
 
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over all cores before CPU-heavy per-row work.
+
+    A small table may arrive as one or two partitions (one Parquet row group), which would run
+    the work on one or two cores. Only when the input has fewer partitions than the cluster's
+    default parallelism is it redistributed (round robin); large inputs are left untouched, so
+    no extra shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 __all__ = [
     "RECOMMENDED_CONF",
     "checkpoint_root",
@@ -148,6 +164,7 @@ __all__ = [
     "path_exists",
     "local_path",
     "materialize",
+    "spread",
     "write_marker",
     "input_fingerprint",
     "os",
