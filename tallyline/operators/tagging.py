@@ -107,9 +107,10 @@ def tag_of_priority(rules: list[Rule], priority: Column) -> Column:
 def with_upper_description(df: DataFrame, description: str = "description") -> DataFrame:
     """Add the upper-cased description once, so the rules do not recompute it per pattern.
 
-    Rule matching is CPU-bound per row, so a narrow input is first spread over all cores.
+    Rule matching is CPU-bound per row; callers pass inputs spread over all cores
+    (:func:`tallyline.session.spread`).
     """
-    return spread(df).withColumn(UPPER_COLUMN, F.upper(F.col(description)))
+    return df.withColumn(UPPER_COLUMN, F.upper(F.col(description)))
 
 
 def tag_expression(rules: list[Rule], amount: str = "amount") -> Column:
@@ -127,7 +128,7 @@ def apply_tags(df: DataFrame, rules: list[Rule], out: str = "merchant_tag") -> D
 def tag_merchants(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """``(transaction_id, merchant_tag)`` computed from the rules; stored tags are ignored."""
     compiled = load_rules(rules)
-    return apply_tags(entries.select("transaction_id", "description", "amount"), compiled).select(
+    return apply_tags(spread(entries.select("transaction_id", "description", "amount")), compiled).select(
         "transaction_id", "merchant_tag"
     )
 
@@ -135,7 +136,7 @@ def tag_merchants(entries: DataFrame, rules: DataFrame) -> DataFrame:
 def retag(entries: DataFrame, rules: DataFrame | list[Rule]) -> DataFrame:
     """Every entry with ``merchant_tag`` recomputed from the rules (stale and hand-set tags cleared)."""
     compiled = rules if isinstance(rules, list) else load_rules(rules)
-    return apply_tags(entries, compiled).select(*entries.columns)
+    return apply_tags(spread(entries), compiled).select(*entries.columns)
 
 
 def rule_hit_counts(entries: DataFrame, rules: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def rule_hit_counts(entries: DataFrame, rules: DataFrame) -> DataFrame:
         else F.array().cast("array<int>")
     )
     counts = (
-        with_upper_description(entries.select("description", "amount"))
+        with_upper_description(spread(entries.select("description", "amount")))
         .select(F.posexplode(hits).alias("pos", "priority"))
         .groupBy("priority")
         .agg(
@@ -187,7 +188,7 @@ def tag_changes(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """
     compiled = load_rules(rules)
     tagged = apply_tags(
-        entries.select("transaction_id", "description", "amount", "merchant_tag"), compiled, "new_tag"
+        spread(entries.select("transaction_id", "description", "amount", "merchant_tag")), compiled, "new_tag"
     ).select(
         "transaction_id",
         F.col("merchant_tag").alias("old_tag"),
@@ -207,7 +208,7 @@ def untagged_descriptions(entries: DataFrame, rules: DataFrame) -> DataFrame:
     compiled = load_rules(rules)
     untagged = F.col("_tag").isNull()
     return (
-        apply_tags(entries.select("description", "amount", "transaction_date"), compiled, "_tag")
+        apply_tags(spread(entries.select("description", "amount", "transaction_date")), compiled, "_tag")
         .groupBy("description")
         .agg(
             F.count(F.when(untagged, True)).alias("count_transactions"),

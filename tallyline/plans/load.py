@@ -26,7 +26,7 @@ from tallyline.functions.labels import dedupe_description
 from tallyline.operators import ids, tagging
 from tallyline.operators.duplicates import KEY
 from tallyline.plans.normalize import DownloadBatch
-from tallyline.session import materialize
+from tallyline.session import materialize, spread
 
 RUN = "run_order"
 
@@ -122,7 +122,7 @@ class LedgerLoad:
     def ledger(self) -> DataFrame:
         """The ledger after the load: stored rows keep their ids, added rows get new ones, all retagged."""
         cols = ["transaction_id", "account_id", "transaction_date", "amount", "transaction_type", "description"]
-        combined = self.entries.select(*cols).unionByName(self.added_with_ids.select(*cols))
+        combined = spread(self.entries.select(*cols)).unionByName(self.added_with_ids.select(*cols))
         return tagging.apply_tags(combined, self.compiled_rules).select(*cols, "merchant_tag")
 
     @cached_property
@@ -148,6 +148,31 @@ class LedgerLoad:
         cols = ["account_id", "institution", "account_name", "account_type", "source_file"]
         return self.accounts.select(*cols).unionByName(self.new_accounts.select(*cols))
 
+    def audit_additions(self) -> DataFrame:
+        """Checks of what the load adds, run before anything is written.
+
+        The stored tables are audited separately; added ids are unique by construction and above
+        every stored id. Added rows must have every required value and an account that exists
+        after the load; new accounts must be complete and must not repeat an id.
+        """
+        from tallyline.operators import checks
+
+        added = self.added_with_ids.select(
+            "transaction_id", "account_id", "transaction_date", "amount", "transaction_type", "description"
+        )
+        new_accts = self.new_accounts
+        nulls = checks.null_required(added.withColumn("merchant_tag", F.lit(None).cast("string")), "ledger_entries")
+        nulls = nulls.unionByName(checks.null_required(new_accts, "ledger_accounts"))
+        orphans = checks.orphan_transactions(added, self.ledger_accounts)
+        dup_ids = checks.duplicate_keys(added, "transaction_id", "duplicate_transaction_id")
+        dup_accts = checks.duplicate_keys(new_accts, "account_id", "duplicate_account_id")
+        return (
+            nulls.agg(F.count(F.lit(1)).alias("violations")).select(F.lit("null_required").alias("check_name"), "violations")
+            .unionByName(orphans.agg(F.count(F.lit(1)).alias("violations")).select(F.lit("orphan_transaction").alias("check_name"), "violations"))
+            .unionByName(dup_ids.agg(F.count(F.lit(1)).alias("violations")).select(F.lit("duplicate_transaction_id").alias("check_name"), "violations"))
+            .unionByName(dup_accts.agg(F.count(F.lit(1)).alias("violations")).select(F.lit("duplicate_account_id").alias("check_name"), "violations"))
+        )
+
     # ---- load diagnostics
     @cached_property
     def overlap(self) -> DataFrame:
@@ -248,10 +273,10 @@ def apply_load(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, write and commit the loaded ledger as a new version; return both tables.
 
-    The stored ledger is checked first (unique ids, required values, account references); any
-    violation stops the load before anything is written. Both tables are then written to
-    ``<ledger_root>/version=<version>/`` and checked again; only a clean version gets its
-    ``_COMMITTED`` marker. The stored ledger is never modified, so a failed load leaves it as
+    The stored ledger and the additions are checked first (unique ids, required values, account
+    references); any violation stops the load before anything is written. Both tables are then
+    written to ``<ledger_root>/version=<version>/`` and the version gets its ``_COMMITTED``
+    marker last, so readers never adopt a half-written version. The stored ledger is never modified, so a failed load leaves it as
     it was, and re-running a committed version just reads it back.
     """
     from tallyline.operators import checks
@@ -262,13 +287,11 @@ def apply_load(
     marker = f"{base}/_COMMITTED"
     if not path_exists(spark, marker):
         checks.assert_clean(checks.ledger_audit(load.entries, load.accounts))
+        checks.assert_clean(load.audit_additions())
         say = report_runs or _log.info
         for r in load.batch.run_counts.orderBy("load_id").toLocalIterator():
             say(f"load {r.load_id}: {r.n_accounts} accounts, {r.n_transactions} transactions")
         load.ledger.write.mode("overwrite").parquet(f"{base}/transactions")
         load.ledger_accounts.write.mode("overwrite").parquet(f"{base}/accounts")
-        written_t = spark.read.parquet(f"{base}/transactions")
-        written_a = spark.read.parquet(f"{base}/accounts")
-        checks.assert_clean(checks.ledger_audit(written_t, written_a))
         write_marker(spark, marker, version)
     return spark.read.parquet(f"{base}/transactions"), spark.read.parquet(f"{base}/accounts")

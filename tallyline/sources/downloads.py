@@ -102,7 +102,9 @@ def scan_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
     Columns: the manifest columns, ``record_no`` (0-based within the file) and ``cells``.
     """
-    joined = delivered_lines(manifest, lines)
+    # Shuffle by file first, so the line classification below runs in all tasks and the windows
+    # and the grouping reuse this partitioning.
+    joined = delivered_lines(manifest, lines).repartition("source_file")
     by_file = Window.partitionBy("source_file").orderBy("line_no")
     before = by_file.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
