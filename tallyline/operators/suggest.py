@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOLDOUT_MODULUS = 10
-FEATURES = 1 << 18
+FEATURES = 1 << 15
 
 
 def _with_text(entries: DataFrame) -> DataFrame:
