@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.amounts import parse_amount
+from tallyline.functions.text import is_blank
 from tallyline.operators import checks, duplicates, households, layouts, sketches, suggest, tagging, transfers
 from tallyline.plans import reports
 from tallyline.plans.load import LedgerLoad, apply_load
@@ -169,14 +170,12 @@ def clean_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sign_from_split_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed amounts of split debit/credit records with money effect."""
     it = _batch(spark, tables_dir).interpreted
-    ok = F.col("mode") == F.lit(layouts.SPLIT)
-    valid = (
-        F.col("debit_text").isNotNull()
-        & F.col("credit_text").isNotNull()
-        & F.col("signed_value").isNotNull()
-    )
-    # signed_value is NULL both for invalid cells and for records without money effect.
-    return it.where(ok & valid).select("source_file", "record_no", "amount")
+
+    def blank_or_valid(text: str):
+        return F.col(text).isNotNull() & (is_blank(F.col(text)) | parse_amount(F.col(text)).isNotNull())
+
+    ok = (F.col("mode") == F.lit(layouts.SPLIT)) & blank_or_valid("debit_text") & blank_or_valid("credit_text")
+    return it.where(ok & F.col("has_effect")).select("source_file", "record_no", "amount")
 
 
 def sign_from_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
