@@ -11,24 +11,20 @@ record ends at LF, CR LF or CR outside quotes. An empty line is a record with ze
 
 How it runs on Spark, with no per-row Python:
 
-1. Lines are joined to the manifest on ``source_file`` and hash-partitioned by it once; every
-   later step (windows, grouping, header lookup) reuses that partitioning, so the scan costs a
-   single shuffle of the lines.
+1. Lines are joined to the manifest and hash-partitioned once by (file, chunk), where a chunk
+   is a run of ``CHUNK_LINES`` consecutive lines; ordinary files are a single chunk, and a file
+   holding a large share of all lines is spread over many tasks.
 2. Each line is classified by two regular expressions: does it end inside an open quoted field
    when it starts outside quotes, and when it starts inside one. That makes each line one of four
    state functions (keep, flip, always closed, always open).
-3. A running composition of those functions over the file (a windowed prefix: the last
-   "always" line before it and the parity of "flip" lines since) gives every line's start state.
-   Lines that start inside quotes continue the record of an earlier line.
-4. Lines are grouped into "pieces" (a line starting outside quotes plus its continuation lines;
-   almost always one line), the piece text is split into records with one regular expression
-   (which also handles bare CR terminators), and a running count over pieces numbers the
-   records within the file.
+3. Prefix passes give every line its start state and the number of records that end before it:
+   a window inside each chunk computes both as functions of the chunk's start state, and a window
+   over the small per-chunk summary fixes the start state and the record offset of every chunk.
+4. A line that starts and ends outside quotes holds whole records only and is split in place with
+   one regular expression (which also handles bare CR terminators). The rare lines of records that
+   span line breaks are grouped into pieces with a shuffle of just those lines.
 5. Records are split into cells with one more expression and unquoted with built-in string
    functions.
-
-A file is processed by one task, since its records depend on everything before them. Bank
-exports are small compared to the ledger; the number of files is what grows.
 """
 
 from __future__ import annotations
@@ -97,44 +93,132 @@ def delivered_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.select("source_file", "line_no", text.alias("line")).join(m, "source_file", "inner")
 
 
-def scan_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+# Lines per chunk: a file is cut into chunks of this many lines, so one very large file is
+# scanned by many tasks. Files below this size are one chunk.
+CHUNK_LINES = 100_000
+
+
+def _state_prefix(df: DataFrame, part: list[str], order: str, f0: str, f1: str, prefix: str) -> DataFrame:
+    """Start state of every row as a function of the state at the start of its partition.
+
+    Each row is a function on {closed, open}: ``f0`` is its end state when it starts closed,
+    ``f1`` when it starts open (True means open). A row is a flip (f0 and not f1), an identity
+    (not f0 and f1) or a constant (f0 == f1). The composition of all earlier rows is fixed by
+    the last constant row and the parity of flips after it. Adds ``<prefix>0`` and
+    ``<prefix>1``: the row's start state when the partition starts closed or open.
+    """
+    before = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.col(f0) & ~F.col(f1)
+    df = df.withColumn("_flips", F.coalesce(F.sum(flips.cast("int")).over(before), F.lit(0)))
+    fixed = F.when(F.col(f0) == F.col(f1), F.struct(F.col(f0).alias("open"), F.col("_flips").alias("flips")))
+    df = df.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(before))
+    odd_since = (F.col("_flips") - F.coalesce(F.col("_fixed.flips"), F.lit(0))) % 2 == 1
+    after_fixed = F.col("_fixed.open") != odd_since
+    odd_all = F.col("_flips") % 2 == 1
+    no_fixed = F.col("_fixed").isNull()
+    return (
+        df.withColumn(prefix + "0", F.when(no_fixed, odd_all).otherwise(after_fixed))
+        .withColumn(prefix + "1", F.when(no_fixed, ~odd_all).otherwise(after_fixed))
+        .drop("_flips", "_fixed")
+    )
+
+
+def _records_in(line: Column, start_open: Column, end_open: Column) -> Column:
+    """Record texts of one line given its start and end state.
+
+    A line that starts inside a quoted field is read with an opening quote in front; a line
+    that ends inside one gets a closing quote before its line feed, so the partial record at
+    its end is matched too (it is terminated in a later line).
+    """
+    text = F.concat(
+        F.when(start_open, F.lit('"')).otherwise(F.lit("")),
+        line,
+        F.when(end_open, F.lit('"')).otherwise(F.lit("")),
+        F.lit("\n"),
+    )
+    return F.regexp_extract_all(text, F.lit(RECORD), 1)
+
+
+def scan_records(manifest: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Every CSV record of every delivered file, with the file's manifest columns.
 
     Columns: the manifest columns, ``record_no`` (0-based within the file) and ``cells``.
+
+    Lines are hash-partitioned by (file, chunk of lines). Two prefix passes, each a window
+    inside the chunk plus a window over the small per-chunk summary, give every line its start
+    state (inside quotes or not) and the number of records that end before it. A line that
+    starts and ends outside quotes holds only whole records and is split in place; the rare
+    lines of records that span line breaks are grouped into pieces with a small shuffle.
     """
-    # Shuffle by file first, so the line classification below runs in all tasks and the windows
-    # and the grouping reuse this partitioning.
-    joined = delivered_lines(manifest, lines).repartition("source_file")
-    by_file = Window.partitionBy("source_file").orderBy("line_no")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    f0 = F.col("line").rlike(OPEN_FROM_START)
-    f1 = F.col("line").rlike(OPEN_FROM_QUOTED)
-    classified = joined.withColumn("f0", f0).withColumn("f1", f1)
-    flips = classified.withColumn(
-        "flips_before",
-        F.coalesce(F.sum((F.col("f0") & ~F.col("f1")).cast("int")).over(before), F.lit(0)),
-    )
-    last_fixed = F.last(
-        F.when(
-            F.col("f0") == F.col("f1"), F.struct(F.col("f0").alias("open"), F.col("flips_before").alias("flips"))
-        ),
-        ignorenulls=True,
-    ).over(before)
-    with_fixed = flips.withColumn("last_fixed", last_fixed)
-    parity = F.col("flips_before") - F.coalesce(F.col("last_fixed.flips"), F.lit(0))
-    start_open = F.when(F.col("last_fixed").isNull(), parity % 2 == 1).otherwise(
-        F.col("last_fixed.open") != (parity % 2 == 1)
-    )
-    states = with_fixed.withColumn("start_open", start_open).withColumn(
-        "end_open", F.when(F.col("start_open"), F.col("f1")).otherwise(F.col("f0"))
-    )
-    pieces = states.withColumn(
-        "piece", F.max(F.when(~F.col("start_open"), F.col("line_no"))).over(upto)
-    )
-    grouped = pieces.groupBy(*MANIFEST_COLUMNS, "piece").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line", "end_open"))).alias("parts")
+    chunk = F.floor((F.col("line_no") - F.lit(1)) / F.lit(chunk_lines)).cast("long")
+    joined = delivered_lines(manifest, lines).withColumn("chunk", chunk).repartition("source_file", "chunk")
+    keys = ["source_file", "chunk"]
+    classified = joined.withColumn("f0", F.col("line").rlike(OPEN_FROM_START)).withColumn(
+        "f1", F.col("line").rlike(OPEN_FROM_QUOTED)
+    )
+    local = _state_prefix(classified, keys, "line_no", "f0", "f1", "s")
+    # For both possible chunk start states: end state, records ended in the line, and the line
+    # number if the line starts outside quotes (a possible start of a piece).
+    for k in ("0", "1"):
+        start = F.col("s" + k)
+        end = F.when(start, F.col("f1")).otherwise(F.col("f0"))
+        local = local.withColumn("e" + k, end)
+    # Records ended in the line: only a line with a CR before its end can end more than one
+    # record (or none while inside quotes); other lines end one record exactly when they end
+    # outside quotes.
+    inner_cr = F.regexp_replace(F.col("line"), "\r$", "").contains("\r")
+    before = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for k in ("0", "1"):
+        start, end = F.col("s" + k), F.col("e" + k)
+        counted = F.size(_records_in(F.col("line"), start, end)) - end.cast("int")
+        local = local.withColumn("t" + k, F.when(inner_cr, counted).otherwise((~end).cast("int")))
+        local = local.withColumn("tb" + k, F.coalesce(F.sum("t" + k).over(before), F.lit(0)))
+        local = local.withColumn("m" + k, F.max(F.when(~start, F.col("line_no"))).over(upto))
+
+    summary = local.groupBy(*keys).agg(
+        F.max_by(F.struct(F.col("e0").alias("c0"), F.col("e1").alias("c1")), F.col("line_no")).alias("end"),
+        F.sum("t0").alias("T0"),
+        F.sum("t1").alias("T1"),
+        F.max(F.when(~F.col("s0"), F.col("line_no"))).alias("M0"),
+        F.max(F.when(~F.col("s1"), F.col("line_no"))).alias("M1"),
+    )
+    summary = summary.withColumn("c0", F.col("end.c0")).withColumn("c1", F.col("end.c1")).drop("end")
+    chunks = _state_prefix(summary, ["source_file"], "chunk", "c0", "c1", "S")
+    chunks = chunks.withColumn("S", F.col("S0")).drop("S0", "S1")
+    chunks = chunks.withColumn("T", F.when(F.col("S"), F.col("T1")).otherwise(F.col("T0"))).withColumn(
+        "M", F.when(F.col("S"), F.col("M1")).otherwise(F.col("M0"))
+    )
+    by_chunk = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(
+        *keys,
+        "S",
+        F.coalesce(F.sum("T").over(by_chunk), F.lit(0)).alias("base_chunk"),
+        F.max("M").over(by_chunk).alias("closed_before"),
+    )
+
+    def pick(name: str) -> Column:
+        return F.when(F.col("S"), F.col(name + "1")).otherwise(F.col(name + "0"))
+
+    states = local.join(chunks, keys, "inner").select(
+        *MANIFEST_COLUMNS,
+        "line_no",
+        "line",
+        pick("s").alias("start_open"),
+        pick("e").alias("end_open"),
+        (F.col("base_chunk") + pick("tb")).alias("base"),
+        F.coalesce(pick("m"), F.col("closed_before")).alias("piece"),
+    )
+
+    simple = states.where(~F.col("start_open") & ~F.col("end_open")).select(
+        *MANIFEST_COLUMNS,
+        "base",
+        F.posexplode(_records_in(F.col("line"), F.lit(False), F.lit(False))).alias("pos", "record"),
+    )
+    spanning = (
+        states.where(F.col("start_open") | F.col("end_open"))
+        .groupBy(*MANIFEST_COLUMNS, "piece")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line", "end_open", "base"))).alias("parts"))
     )
     last_open = F.element_at(F.col("parts"), -1).getField("end_open")
     text = F.concat(
@@ -142,15 +226,14 @@ def scan_records(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(last_open, F.lit('"')).otherwise(F.lit("")),
         F.lit("\n"),
     )
-    recs = grouped.select(*MANIFEST_COLUMNS, "piece", F.regexp_extract_all(text, F.lit(RECORD), 1).alias("recs"))
-    by_piece = Window.partitionBy("source_file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = recs.withColumn("first_no", F.coalesce(F.sum(F.size("recs")).over(by_piece), F.lit(0)))
-    exploded = numbered.select(
-        *MANIFEST_COLUMNS, "first_no", F.posexplode("recs").alias("pos", "record")
+    spanning = spanning.select(
+        *MANIFEST_COLUMNS,
+        F.element_at(F.col("parts"), 1).getField("base").alias("base"),
+        F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 1)).alias("pos", "record"),
     )
-    return exploded.select(
+    return simple.unionByName(spanning).select(
         *MANIFEST_COLUMNS,
-        (F.col("first_no") + F.col("pos")).cast("int").alias("record_no"),
+        (F.col("base") + F.col("pos")).cast("int").alias("record_no"),
         record_cells(F.col("record")).alias("cells"),
     )
 
@@ -160,20 +243,21 @@ def header_names(cells: Column) -> Column:
     return F.transform(cells, lambda c: F.lower(strip_space(c)))
 
 
+def file_headers(records: DataFrame) -> DataFrame:
+    """``(source_file, header)``: each file's header names (files without a header record absent)."""
+    return records.where(F.col("record_no") == F.col("skip_before_header")).select(
+        "source_file", header_names(F.col("cells")).alias("header")
+    )
+
+
 def with_headers(records: DataFrame) -> DataFrame:
     """Records with the file's header names (NULL when the file has no header record).
 
-    The header record is the one numbered ``skip_before_header``. The lookup is a window over
-    the file, so it reuses the scan's partitioning instead of joining.
+    The header record is the one numbered ``skip_before_header``. One header row per file is
+    joined back; the planner broadcasts it when small and otherwise uses a sort-merge join, in
+    which adaptive execution splits an oversized file.
     """
-    whole_file = Window.partitionBy("source_file").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    header = F.first(
-        F.when(F.col("record_no") == F.col("skip_before_header"), header_names(F.col("cells"))),
-        ignorenulls=True,
-    ).over(whole_file)
-    return records.withColumn("header", header)
+    return records.join(file_headers(records), "source_file", "left")
 
 
 def column_index(header: Column, name: Column) -> Column:

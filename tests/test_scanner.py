@@ -3,6 +3,8 @@
 import csv
 import io
 
+import pytest
+
 from tallyline.sources.downloads import scan_records
 from tallyline.schemas import DOWNLOAD_FILES, DOWNLOAD_LINES
 
@@ -59,6 +61,18 @@ def test_records_match_python_csv(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3])
+def test_small_chunks_give_the_same_records(spark, chunk_lines):
+    manifest, lines = _tables(spark)
+    got = {
+        (r.source_file, r.record_no): list(r.cells)
+        for r in scan_records(manifest, lines, chunk_lines=chunk_lines).collect()
+    }
+    expected = _expected()
+    expected[("open_end.csv", 1)] = ["1", "never closed\nstill open"]
+    assert got == expected
+
+
 def test_unlisted_files_are_ignored(spark):
     manifest, lines = _tables(spark)
     extra = spark.createDataFrame([("other.csv", 1, "a,b")], DOWNLOAD_LINES)
