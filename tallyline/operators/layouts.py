@@ -102,14 +102,14 @@ _ROLES = {
 }
 
 
-def read_cells(records: DataFrame) -> DataFrame:
+def read_cells(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data records of known-layout files with the cells each layout reads, by role.
 
     Adds ``date_text``, ``amount_text`` (single-amount layouts), ``debit_text`` and
     ``credit_text`` (split layouts), ``flag_text`` and ``description_text``; NULL when the
     header lacks the column or the record is too short for it.
     """
-    recs = data_records(with_headers(records)).where(known_layout())
+    recs = with_headers(data_records(records).where(known_layout()), headers)
     recs = recs.withColumn("mode", _by_layout(lambda s: s.mode)).withColumn(
         "description_first", _by_layout(lambda s: s.description_first)
     )

@@ -35,10 +35,15 @@ class DownloadBatch:
         """Every CSV record of every delivered listed file, with its manifest columns (staged)."""
         return materialize(D.scan_records(self.manifest, self.lines), "records", self.stage_key)
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """One row per file with a header record: its header names (staged; one row per file)."""
+        return materialize(D.file_headers(self.records), "headers", self.stage_key)
+
     @cached_property
     def cells(self) -> DataFrame:
         """Data records of known-layout files with the cells their layout reads."""
-        return layouts.read_cells(self.records)
+        return layouts.read_cells(self.records, self.headers)
 
     @cached_property
     def interpreted(self) -> DataFrame:
@@ -157,11 +162,7 @@ class DownloadBatch:
     @cached_property
     def header_check(self) -> DataFrame:
         """Delivered known-layout files whose header lacks required names or is absent."""
-        headers = (
-            D.with_headers(self.records)
-            .select("source_file", "load_id", "layout", "header")
-            .dropDuplicates(["source_file"])
-        )
+        headers = self.delivered.select("source_file", "load_id", "layout").join(self.headers, "source_file", "left")
         return (
             headers.where(layouts.known_layout())
             .select("source_file", "load_id", "layout", layouts.missing_required(F.col("header")).alias("missing"))

@@ -159,10 +159,9 @@ def scan_records(manifest: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK
     local = _state_prefix(classified, keys, "line_no", "f0", "f1", "s")
     # For both possible chunk start states: end state, records ended in the line, and the line
     # number if the line starts outside quotes (a possible start of a piece).
-    for k in ("0", "1"):
-        start = F.col("s" + k)
-        end = F.when(start, F.col("f1")).otherwise(F.col("f0"))
-        local = local.withColumn("e" + k, end)
+    local = local.select(
+        "*", *[F.when(F.col("s" + k), F.col("f1")).otherwise(F.col("f0")).alias("e" + k) for k in ("0", "1")]
+    )
     # Records ended in the line: only a line with a CR before its end can end more than one
     # record (or none while inside quotes); other lines end one record exactly when they end
     # outside quotes.
@@ -170,11 +169,15 @@ def scan_records(manifest: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK
     before = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for k in ("0", "1"):
-        start, end = F.col("s" + k), F.col("e" + k)
-        counted = F.size(_records_in(F.col("line"), start, end)) - end.cast("int")
+        end = F.col("e" + k)
+        counted = F.size(_records_in(F.col("line"), F.col("s" + k), end)) - end.cast("int")
         local = local.withColumn("t" + k, F.when(inner_cr, counted).otherwise((~end).cast("int")))
-        local = local.withColumn("tb" + k, F.coalesce(F.sum("t" + k).over(before), F.lit(0)))
-        local = local.withColumn("m" + k, F.max(F.when(~start, F.col("line_no"))).over(upto))
+    # One window operator for all four running values.
+    local = local.select(
+        "*",
+        *[F.coalesce(F.sum("t" + k).over(before), F.lit(0)).alias("tb" + k) for k in ("0", "1")],
+        *[F.max(F.when(~F.col("s" + k), F.col("line_no"))).over(upto).alias("m" + k) for k in ("0", "1")],
+    )
 
     summary = local.groupBy(*keys).agg(
         F.max_by(F.struct(F.col("e0").alias("c0"), F.col("e1").alias("c1")), F.col("line_no")).alias("end"),
@@ -250,14 +253,15 @@ def file_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def with_headers(records: DataFrame) -> DataFrame:
+def with_headers(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Records with the file's header names (NULL when the file has no header record).
 
-    The header record is the one numbered ``skip_before_header``. One header row per file is
-    joined back; the planner broadcasts it when small and otherwise uses a sort-merge join, in
-    which adaptive execution splits an oversized file.
+    The header record is the one numbered ``skip_before_header``. One header row per file
+    (``headers``, from :func:`file_headers`) is joined back; the planner broadcasts it when it is
+    small and otherwise uses a sort-merge join, in which adaptive execution splits an oversized
+    file.
     """
-    return records.join(file_headers(records), "source_file", "left")
+    return records.join(headers if headers is not None else file_headers(records), "source_file", "left")
 
 
 def column_index(header: Column, name: Column) -> Column:
