@@ -33,7 +33,10 @@ class DownloadBatch:
     @cached_property
     def records(self) -> DataFrame:
         """Every CSV record of every delivered listed file, with its manifest columns (staged)."""
-        return materialize(D.scan_records(self.manifest, self.lines), "records", self.stage_key)
+        scanned = D.scan_records(
+            self.manifest, self.lines, stage=lambda states: materialize(states, "line_states", self.stage_key)
+        )
+        return materialize(scanned, "records", self.stage_key)
 
     @cached_property
     def headers(self) -> DataFrame:

@@ -29,6 +29,8 @@ How it runs on Spark, with no per-row Python:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,7 +141,12 @@ def _records_in(line: Column, start_open: Column, end_open: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD), 1)
 
 
-def scan_records(manifest: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+def scan_records(
+    manifest: DataFrame,
+    lines: DataFrame,
+    chunk_lines: int = CHUNK_LINES,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Every CSV record of every delivered file, with the file's manifest columns.
 
     Columns: the manifest columns, ``record_no`` (0-based within the file) and ``cells``.
@@ -149,6 +156,9 @@ def scan_records(manifest: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK
     state (inside quotes or not) and the number of records that end before it. A line that
     starts and ends outside quotes holds only whole records and is split in place; the rare
     lines of records that span line breaks are grouped into pieces with a small shuffle.
+
+    ``stage``, when given, writes the per-line states (e.g. as a staging table) so that the
+    chunk summary and the lines read them once instead of evaluating the windows twice.
     """
     chunk = F.floor((F.col("line_no") - F.lit(1)) / F.lit(chunk_lines)).cast("long")
     joined = delivered_lines(manifest, lines).withColumn("chunk", chunk).repartition("source_file", "chunk")
@@ -178,6 +188,8 @@ def scan_records(manifest: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK
         *[F.coalesce(F.sum("t" + k).over(before), F.lit(0)).alias("tb" + k) for k in ("0", "1")],
         *[F.max(F.when(~F.col("s" + k), F.col("line_no"))).over(upto).alias("m" + k) for k in ("0", "1")],
     )
+    if stage is not None:
+        local = stage(local)
 
     summary = local.groupBy(*keys).agg(
         F.max_by(F.struct(F.col("e0").alias("c0"), F.col("e1").alias("c1")), F.col("line_no")).alias("end"),
