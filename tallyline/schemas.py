@@ -6,10 +6,8 @@ column type fails at read time instead of silently changing a result.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -120,6 +118,4 @@ __all__ = [
     "BATCH_COLUMNS",
     "LEDGER_COLUMNS",
     "ACCOUNT_COLUMNS",
-    "BooleanType",
-    "DoubleType",
 ]

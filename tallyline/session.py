@@ -9,7 +9,6 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -167,5 +166,4 @@ __all__ = [
     "spread",
     "write_marker",
     "input_fingerprint",
-    "os",
 ]
