@@ -18,8 +18,8 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its
 def assign_ids(rows: DataFrame, start: int, key: list[str], partitions: int, out: str = "transaction_id") -> DataFrame:
     """``rows`` with ``out`` = distinct ids greater than ``start``; ``key`` must be unique per row.
 
-    The caller should pass materialized rows (a written table), so both passes below read
-    identical partitions.
+    ``rows`` must be deterministic (the same rows on every evaluation): the partition sizes and
+    the positions are taken from the same repartitioned and sorted rows.
     """
     placed = (
         rows.repartition(partitions, *key)

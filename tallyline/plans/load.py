@@ -100,9 +100,13 @@ class LedgerLoad:
         return int(r.m) if r.m is not None else 0
 
     def with_new_ids(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with fresh ids, written once as a staging table.
+
+        Both passes of the id assignment evaluate the same deterministic plan (and share its
+        shuffle), so the rows are written only after the ids are attached.
+        """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        staged = materialize(rows, name)
-        return ids.assign_ids(staged, self.max_stored_id, ["source_file", "record_no"], partitions)
+        return materialize(ids.assign_ids(rows, self.max_stored_id, ["source_file", "record_no"], partitions), name)
 
     @cached_property
     def new_transactions_with_ids(self) -> DataFrame:

@@ -9,6 +9,7 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -107,6 +108,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+@functools.lru_cache(maxsize=1)
 def _code_digest() -> str:
     """Digest of this package's source, so staged tables never outlive a code change."""
     import hashlib
