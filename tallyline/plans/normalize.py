@@ -57,20 +57,20 @@ class DownloadBatch:
         """
         return materialize(layouts.interpret(self.cells), "interpreted_records", self.stage_key)
 
+    @cached_property
+    def file_stats(self) -> DataFrame:
+        """Per delivered file: number of records and whether it has a header record (staged)."""
+        return materialize(D.file_stats(self.records), "file_stats", self.stage_key)
+
     @cached_property
     def delivered(self) -> DataFrame:
-        """Manifest rows of files that have at least one line."""
-        return D.delivered_files(self.manifest, self.lines)
+        """Manifest rows of files that have at least one line (a line is at least one record)."""
+        return self.manifest.join(self.file_stats.select("source_file"), "source_file", "left_semi")
 
     @cached_property
     def missing(self) -> DataFrame:
         """Manifest rows of files that were never delivered."""
-        return D.missing_files(self.manifest, self.lines)
-
-    @cached_property
-    def file_stats(self) -> DataFrame:
-        """Per delivered file: number of records and whether it has a header record."""
-        return D.file_stats(self.records)
+        return self.manifest.join(self.file_stats.select("source_file"), "source_file", "left_anti")
 
     # ---- validation
     @cached_property
