@@ -290,8 +290,7 @@ def apply_load(
     base = f"{ledger_root.rstrip('/')}/version={version}"
     marker = f"{base}/_COMMITTED"
     if not path_exists(spark, marker):
-        checks.assert_clean(checks.ledger_audit(load.entries, load.accounts))
-        checks.assert_clean(load.audit_additions())
+        checks.assert_clean(checks.ledger_audit(load.entries, load.accounts).unionByName(load.audit_additions()))
         say = report_runs or _log.info
         for r in load.batch.run_counts.orderBy("load_id").toLocalIterator():
             say(f"load {r.load_id}: {r.n_accounts} accounts, {r.n_transactions} transactions")
