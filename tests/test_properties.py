@@ -157,3 +157,13 @@ def test_stream_loads_equal_batch_load(spark):
     a = jobs.stream_download_loads(spark, d).drop("transaction_id")
     b = jobs.load_ledger(spark, d).drop("transaction_id")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_restarted_streams_count_nothing_twice(spark):
+    d = data_dir("sf0.001")
+    first = jobs.stream_report_top_totals(spark, d)
+    again = jobs.stream_report_top_totals(spark, d)
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    rows = jobs.stream_normalize_downloads(spark, d)
+    rows_again = jobs.stream_normalize_downloads(spark, d)
+    assert rows_again.count() == rows.count() == jobs.normalize_downloads(spark, d).count()
