@@ -6,6 +6,10 @@ count and net total per (year, label) in the streaming state store. No watermark
 of any date are accepted whenever they arrive. The complete result table is written after every
 micro-batch, and the checkpoint keeps the source offsets and the state, so a restart continues
 where it stopped and never counts a row twice.
+
+Each trigger writes only the groups it changed (update mode), as its own folder
+``batch=<id>`` (replaced if the trigger is replayed), so the cost of a trigger follows the new
+rows, not the size of the report. Reading takes the latest version of every group.
 """
 
 from __future__ import annotations
@@ -51,17 +55,33 @@ def start_report_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def latest_totals(updates: DataFrame) -> DataFrame:
+    """The current totals per group from the per-trigger updates (the latest trigger wins)."""
+    latest = F.max_by(F.struct("count_transactions", "total_transactions"), F.col("batch"))
+    return (
+        updates.groupBy("year", "transaction_description")
+        .agg(latest.alias("t"))
+        .select(
+            "year",
+            "transaction_description",
+            F.col("t.count_transactions").alias("count_transactions"),
+            F.col("t.total_transactions").alias("total_transactions"),
+        )
+    )
+
+
 def report_from_totals(totals: DataFrame) -> DataFrame:
     """The flagship report's rows from the streamed per-label totals."""
     return (
-        totals.where(F.col("count_transactions") > 1)
+        latest_totals(totals)
+        .where(F.col("count_transactions") > 1)
         .select(
             F.col("year").cast("int").alias("year"),
             "transaction_description",

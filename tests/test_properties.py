@@ -167,3 +167,25 @@ def test_restarted_streams_count_nothing_twice(spark):
     rows = jobs.stream_normalize_downloads(spark, d)
     rows_again = jobs.stream_normalize_downloads(spark, d)
     assert rows_again.count() == rows.count() == jobs.normalize_downloads(spark, d).count()
+
+
+def test_stream_report_over_several_triggers(spark, scratch):
+    from tallyline.plans import reports
+    from tallyline.sources import tables as T
+    from tallyline.streaming.reports import report_from_totals, start_report_stream
+
+    d = data_dir("sf0.001")
+    entries = T.ledger_entries(spark, d)
+    folder = f"{scratch}/entries"
+    # Three files arriving one per trigger, in an order unrelated to dates.
+    for i in range(3):
+        entries.where((F.col("transaction_id") % 3) == i).write.parquet(f"{folder}/part{i}")
+    accounts = T.ledger_accounts(spark, d)
+    query = start_report_stream(
+        spark, f"{folder}/part*", accounts, f"{scratch}/totals", f"{scratch}/checkpoint", max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    assert len([p for p in __import__("os").listdir(f"{scratch}/totals") if p.startswith("batch=")]) >= 2
+    got = report_from_totals(spark.read.parquet(f"{scratch}/totals"))
+    expected = reports.report_top_totals(entries, accounts)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
