@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""SQL statements of the expected results, for the queries whose result plain SQL can state.
 
 Each statement runs over the stored tables registered as views under their own names
 (``ledger_entries``, ``ledger_accounts``, ``tag_rules``, ``download_files``,

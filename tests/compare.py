@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference rows, ignoring row order."""
+"""Helpers to compare Spark results with expected rows, ignoring row order."""
 
 from __future__ import annotations
 
