@@ -7,9 +7,7 @@ TRANSFER or PAYMENT (upper-cased). Households are the connected components of th
 Links are never enumerated pairwise. Rows are grouped by (date, |amount|): when a group holds
 an outgoing and an incoming row and at least two distinct accounts, all of its accounts are
 connected with each other, so each is linked to the group's smallest account instead (a star
-with the same components). Components are then found by iterative minimum-label propagation
-with pointer jumping, one join and one aggregation per round, until no label changes; every
-round is checkpointed so the lineage stays short.
+with the same components).
 """
 
 from __future__ import annotations
@@ -17,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TRANSFER_WORDS = ("TRANSFER", "PAYMENT")
+from tallyline.operators.components import connected_components
 
-# Safety stop for label propagation; pointer jumping converges in a few rounds in practice.
-MAX_ROUNDS = 200
+TRANSFER_WORDS = ("TRANSFER", "PAYMENT")
 
 
 def transfer_rows(entries: DataFrame) -> DataFrame:
@@ -65,35 +62,6 @@ def transfer_links(entries: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """``(vertex, component)`` for every vertex of ``edges``; component = smallest vertex id."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct()
-    if checkpoint:
-        both = both.checkpoint()
-    labels = both.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    for _ in range(MAX_ROUNDS):
-        from_neighbours = both.join(labels, both.src == labels.vertex).select(F.col("dst").alias("vertex"), "label")
-        best = from_neighbours.unionByName(labels).groupBy("vertex").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
-        jumped = best.join(hop, best.label == hop._v, "left").select(
-            "vertex", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        )
-        if checkpoint:
-            jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "vertex")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-
-
 def household_groups(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """``(account_id, group_id, group_size)`` for every stored account and every linked account."""
     comps = connected_components(transfer_links(entries))
