@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm import range_coder
-from tallyline.llm.batches import text_slices
-from tallyline.llm.tokens import word_ids
+from tallyline.llm.batches import text_slices, utf8
+from tallyline.llm.tokens import piece_ids
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 END_ID = 2
 
 STORE = "part int, block int, before long, n_ids long, doc_ids array<long>, lengths array<long>, coded binary"
@@ -32,26 +32,26 @@ STORE = "part int, block int, before long, n_ids long, doc_ids array<long>, leng
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encodes every whole text of ``docs``, appends ``end_id`` to each and stores them by ``doc_id``."""
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part = word_ids(tokenizer), TaskContext.get().partitionId()
-        doc_ids, texts, size, before, number = [], [], 0, 0, 0
+        pieces, part = piece_ids(tokenizer), TaskContext.get().partitionId()
+        doc_ids, lengths, ids, size, before, number = [], [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), dtype="<u4")
-            row = [part, number, before, len(ids), doc_ids, [len(t) // 4 for t in texts], range_coder.encode(ids)]
+            coded = range_coder.encode(np.concatenate(ids))
+            row = [part, number, before, size, np.concatenate(doc_ids).tolist(), np.concatenate(lengths), coded]
             return pa.RecordBatch.from_arrays([pa.array([v], type=f.type) for v, f in zip(row, fields)], schema=fields)
 
         for batch in text_slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                doc_ids.append(doc_id)
-                texts.append(words.text(text) + end)
-                size += len(texts[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield block()
-                    doc_ids, texts, before, size, number = [], [], before + size, 0, number + 1
-        if texts:
+            found, counts = pieces.texts(*utf8(batch.column("text")))
+            ids.append(np.insert(found, np.cumsum(counts), end_id))
+            lengths.append(counts + 1)
+            doc_ids.append(np.array(batch.column("doc_id").to_pylist(), dtype=object))
+            size += len(ids[-1])
+            if size >= BLOCK_IDS:
+                yield block()
+                doc_ids, lengths, ids, before, size, number = [], [], [], before + size, 0, number + 1
+        if size:
             yield block()
 
     fields = pa.schema(

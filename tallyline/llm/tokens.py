@@ -1,9 +1,10 @@
-"""Texts to token ids with a public byte-level tokenizer, remembering words already seen.
+"""Texts to token ids with a public byte-level tokenizer, encoding each distinct piece once.
 
-Byte-level BPE with the usual split pattern never merges across the space before a word, nor
-between a letter or digit and the punctuation behind it. A text can therefore be encoded word by
-word, and each distinct word needs the tokenizer once. The memory of words is emptied when it
-holds ``MAX_WORDS``; that changes the speed only, never the ids.
+Byte-level BPE first splits a text by a fixed pattern and never merges across the splits. Some of
+them can be told from neighbouring bytes alone: a text may be cut before a space that begins a word,
+behind an ASCII letter that ends one, and behind a single line feed. All cuts of many texts are found
+at once, and each piece is looked up by a 64-bit hash in a table of pieces already encoded; only new
+pieces reach the tokenizer. The table is emptied when it is full, which changes the speed only.
 """
 
 from __future__ import annotations
@@ -14,71 +15,138 @@ import struct
 
 import numpy as np
 
-MAX_WORDS = 1_000_000
-MAX_WORD_CHARS = 64
+from tallyline.llm.batches import mix64
+
+TABLE_BITS = 22
+MAX_PIECES = 3 << (TABLE_BITS - 2)
+MAX_IDS = 1 << 24
 
 # Byte-level vocabularies write a printable byte as itself and the others as signs from U+0100 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
 
+_BYTES = np.arange(256)
+LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
+PRINTED_ASCII = (_BYTES > 32) & (_BYTES < 127)
+# First bytes of characters that are surely no white space.
+SOLID = PRINTED_ASCII | ((_BYTES >= 0xC3) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3]))
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+BYTE_HASH = mix64((np.arange(1, 257, dtype=np.uint64)) * _ODD)
+
+
+@functools.lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and of its inverse."""
+    inverse = pow(int(_ODD), -1, 1 << 64)
+    size = 1 << bits
+    return tuple(np.multiply.accumulate(np.full(size, base, dtype=np.uint64)) for base in (int(_ODD), inverse))
 
-class WordIds(dict):
-    """Maps a word to its ids (little-endian 32-bit) as they follow a space."""
+
+def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Starts of all pieces of the texts that ``offsets`` marks in ``data``."""
+    cut = np.zeros(len(data), dtype=bool)
+    space = data[:-1] == 32
+    cut[:-1] = space & SOLID[data[1:]]
+    cut[offsets[1:][offsets[1:] > 0] - 1] = False  # a text's last space has no word behind it
+    cut[1:] |= LETTER[data[:-1]] & (data[1:] < 128) & ~LETTER[data[1:]]
+    cut[2:] |= PRINTED_ASCII[data[:-2]] & (data[1:-1] == 10) & SOLID[data[2:]]
+    cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    return np.flatnonzero(cut)
+
+
+class PieceIds:
+    """The tokenizer of one file, with the table of pieces it has encoded."""
 
     def __init__(self, path: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.lines: dict[str, bytes] = {}  # ids of a line feed and the word that begins the next line
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
-        self.marks = {sign: self.encode(sign) for sign in ",.!?;:"}
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys = np.zeros(1 << TABLE_BITS, dtype=np.uint64)
+        self.entry = np.zeros(1 << TABLE_BITS, dtype=np.int32)
+        self.first = np.zeros(MAX_PIECES + 1, dtype=np.int32)  # where each piece's ids begin in the pool
+        self.pool = np.zeros(1 << 20, dtype=np.uint32)
+        self.count = 0
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise LookupError("white space next to a space is split by what surrounds it")
-        if word[-1] in self.marks and word[-2:-1].isalnum():
-            return self[word[:-1]] + self.marks[word[-1]]
-        before, _, after = word.partition("\n")
-        if before and after and not before[-1].isspace() and not after[0].isspace():
-            if after not in self.lines:
-                self.lines[after] = self.encode("\n" + after)
-            return self[before] + self.lines[after]
+        """Little-endian 32-bit ids of a text or piece."""
+        word = text[1:] if text[:1] == " " else text
         if word.isalpha():  # letters only: one piece, which the model takes byte by byte
-            piece = (" " + word).encode().decode("latin-1").translate(BYTE_SIGNS)
-            ids = [token.id for token in self.model.tokenize(piece)]
-            ids = struct.pack(f"<{len(ids)}I", *ids)
+            ids = [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(BYTE_SIGNS))]
         else:
-            ids = self.encode(" " + word)
-        if len(word) <= MAX_WORD_CHARS:
-            self[word] = ids
-        return ids
-
-    def text(self, text: str | None) -> bytes:
-        """The ids of a whole text; null gives none."""
-        if not text:
-            return b""
-        if len(self) + len(self.lines) > MAX_WORDS:
-            self.clear()
-            self.lines.clear()
-        head, _, rest = text.partition(" ")
-        if not rest:
-            return self.encode(text)
-        try:
-            return self.encode(head) + b"".join(map(self.__getitem__, rest.split(" ")))
-        except LookupError:
-            return self.encode(text)
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place in the table: its own, or the free one where it belongs."""
+        slot = (keys >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        held = self.keys[slot]
+        open_ = np.flatnonzero((held != keys) & (held != 0))
+        while len(open_):
+            slot[open_] = (slot[open_] + 1) & ((1 << TABLE_BITS) - 1)
+            held = self.keys[slot[open_]]
+            open_ = open_[(held != keys[open_]) & (held != 0)]
+        return slot
+
+    def learn(self, keys: np.ndarray, texts: list[bytes]) -> None:
+        """Encodes new pieces and enters them."""
+        ids = [self.encode(text.decode()) for text in texts]
+        flat = np.frombuffer(b"".join(ids), dtype="<u4")
+        used = int(self.first[self.count])
+        while used + len(flat) > len(self.pool):
+            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
+        self.pool[used : used + len(flat)] = flat
+        ends = used + np.cumsum([len(i) // 4 for i in ids])
+        self.first[self.count + 1 : self.count + 1 + len(ids)] = ends
+        numbers = np.arange(self.count, self.count + len(ids))
+        self.count += len(ids)
+        while len(keys):  # keys that want the same free place take turns
+            slot = self.slots(keys)
+            _, one = np.unique(slot, return_index=True)
+            self.keys[slot[one]], self.entry[slot[one]] = keys[one], numbers[one]
+            keys, numbers = np.delete(keys, one), np.delete(numbers, one)
+
+    def texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the number of ids of each text."""
+        if not len(data):
+            return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets) - 1, dtype=np.int64)
+        starts = cut_pieces(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        power, inverse = _powers(max(21, int(len(data)).bit_length()))
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(BYTE_HASH[data] * power[: len(data)], out=sums[1:])
+        keys = mix64((sums[ends] - sums[starts]) * inverse[starts]) | np.uint64(1)
+        slot = self.slots(keys)
+        new = np.flatnonzero(self.keys[slot] == 0)
+        if len(new):
+            fresh, at = np.unique(keys[new], return_index=True)
+            if self.count + len(fresh) > MAX_PIECES or self.first[self.count] > MAX_IDS:
+                self.clear()
+                fresh, at = np.unique(keys, return_index=True)
+                new = np.arange(len(keys))
+            if len(fresh) > MAX_PIECES:
+                raise ValueError("a slice of texts holds more pieces than the table")
+            raw, which = data.tobytes(), new[at]
+            self.learn(fresh, [raw[a:b] for a, b in zip(starts[which].tolist(), ends[which].tolist())])
+            slot = self.slots(keys)
+        entry = self.entry[slot]
+        first = self.first[entry]
+        sizes = self.first[entry + 1] - first
+        bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        ids = self.pool[np.repeat(first - bounds[:-1], sizes) + np.arange(bounds[-1])]
+        return ids, np.diff(bounds[np.searchsorted(starts, offsets)])
 
 
 @functools.lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    """One memory of words per worker process and tokenizer file."""
+def piece_ids(path: str) -> PieceIds:
+    """One table for each worker process and tokenizer file."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordIds(path)
+    return PieceIds(path)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
