@@ -19,7 +19,7 @@ import zlib
 import numpy as np
 
 HEADER = struct.Struct("<IIII")  # ids, lanes, largest id + 1, crc32 of the ids
-MAX_LANES, LANE_IDS = 4096, 256
+MAX_LANES, LANE_IDS = 8192, 128
 SHARE_BITS = 12  # resolution of the orders' shares
 LEAST_SHARE = 16
 CONTEXT_BITS = 18

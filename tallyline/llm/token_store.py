@@ -25,6 +25,7 @@ from tallyline.llm.batches import text_slices, utf8
 from tallyline.llm.tokens import piece_ids
 
 BLOCK_IDS = 1 << 20
+SLICE_BYTES = 1 << 19
 END_ID = 2
 
 STORE = "part int, block int, before long, n_ids long, doc_ids array<long>, lengths array<long>, coded binary"
@@ -42,7 +43,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             row = [part, number, before, size, np.concatenate(doc_ids).tolist(), np.concatenate(lengths), coded]
             return pa.RecordBatch.from_arrays([pa.array([v], type=f.type) for v, f in zip(row, fields)], schema=fields)
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             found, counts = pieces.texts(*utf8(batch.column("text")))
             ids.append(np.insert(found, np.cumsum(counts), end_id))
             lengths.append(counts + 1)

@@ -17,9 +17,9 @@ import numpy as np
 
 from tallyline.llm.batches import mix64
 
-TABLE_BITS = 22
+TABLE_BITS = 21
 MAX_PIECES = 3 << (TABLE_BITS - 2)
-MAX_IDS = 1 << 24
+MAX_IDS = 1 << 23
 
 # Byte-level vocabularies write a printable byte as itself and the others as signs from U+0100 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -117,7 +117,7 @@ class PieceIds:
             return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets) - 1, dtype=np.int64)
         starts = cut_pieces(data, offsets)
         ends = np.append(starts[1:], len(data))
-        power, inverse = _powers(max(21, int(len(data)).bit_length()))
+        power, inverse = _powers(max(20, int(len(data)).bit_length()))
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(BYTE_HASH[data] * power[: len(data)], out=sums[1:])
         keys = mix64((sums[ends] - sums[starts]) * inverse[starts]) | np.uint64(1)
