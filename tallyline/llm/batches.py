@@ -7,6 +7,7 @@ on slices whose texts together stay near ``SLICE_BYTES`` (a single longer text i
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> I
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+        del batch
+        pa.default_memory_pool().release_unused()  # several workers share an executor's memory
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,3 +68,22 @@ def mix64(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_HASH = mix64(np.arange(1, 257, dtype=np.uint64) * _ODD)
+
+
+@functools.lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and of its inverse."""
+    bases = int(_ODD), pow(int(_ODD), -1, 1 << 64)
+    return tuple(np.multiply.accumulate(np.full(1 << bits, base, dtype=np.uint64)) for base in bases)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans ``data[start:end]``; equal spans have equal hashes in any data."""
+    power, inverse = _powers(max(20, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_HASH[data] * power[: len(data)], out=sums[1:])
+    return mix64((sums[ends] - sums[starts]) * inverse[starts])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import decontaminate, mixing, quality, sharding, simhash, token_store
+from tallyline.llm import decontaminate, language, mixing, quality, repeats, sharding, simhash, token_store
 from tallyline.llm.tokens import tokenizer_file
 from tallyline.session import fresh_dir
 
@@ -72,3 +72,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its edit distance."""
     return decontaminate.leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words, those removed as repeats of earlier documents, and a digest of the rest."""
+    kept = repeats.without_repeats(repeats.repeated_passages(documents(spark, tables_dir)))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language; a fifth of the labels is never learned from."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    texts, labels = language.labelled_sample(docs.where(~held_out))
+    model = language.train(texts, labels) if texts else None
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")

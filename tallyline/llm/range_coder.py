@@ -22,7 +22,7 @@ HEADER = struct.Struct("<IIII")  # ids, lanes, largest id + 1, crc32 of the ids
 MAX_LANES, LANE_IDS = 8192, 128
 SHARE_BITS = 12  # resolution of the orders' shares
 LEAST_SHARE = 16
-CONTEXT_BITS = 18
+CONTEXT_BITS = 16
 WORD = np.uint64(32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 GAIN = np.array([0, 1, 2, 2])  # confidence above 1 after another right guess, by the confidence before
@@ -33,7 +33,7 @@ class Mixture:
 
     def __init__(self, vocabulary: int, lanes: int):
         self.vocabulary = vocabulary
-        self.total_bits = max(14, int(vocabulary - 1).bit_length() + 2)
+        self.total_bits = max(14, int(vocabulary - 1).bit_length() + 1)
         self.counts = np.zeros(vocabulary, dtype=np.int64)
         self.fresh: list[np.ndarray] = []
         # By context: (id + 1) * 4 + confidence; zero where the context is new.
@@ -59,7 +59,7 @@ class Mixture:
     def id_at(self, position: np.ndarray) -> np.ndarray:
         """The ids whose order-0 intervals hold ``position``."""
         if self.owner is None:
-            self.owner = np.repeat(np.arange(self.vocabulary), self.width)
+            self.owner = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.width)
         return self.owner[position]
 
     def predict(self) -> None:

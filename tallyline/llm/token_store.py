@@ -78,7 +78,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 raw = memoryview(range_coder.decode(row["coded"]).tobytes())
                 bounds = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
                 starts = row["before"] + row["part_start"] + bounds[:-1]
@@ -90,6 +90,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                         [pa.array(v, type=t) for v, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))],
                         names=["doc_id", "start", "ids"],
                     )
+                pa.default_memory_pool().release_unused()
 
     store = spark.read.schema(STORE).parquet(path)
     # One row for each partition that wrote, so the running sum and the broadcast stay small.

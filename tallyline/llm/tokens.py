@@ -15,7 +15,7 @@ import struct
 
 import numpy as np
 
-from tallyline.llm.batches import mix64
+from tallyline.llm.batches import hash_spans
 
 TABLE_BITS = 21
 MAX_PIECES = 3 << (TABLE_BITS - 2)
@@ -31,18 +31,6 @@ PRINTED_ASCII = (_BYTES > 32) & (_BYTES < 127)
 # First bytes of characters that are surely no white space.
 SOLID = PRINTED_ASCII | ((_BYTES >= 0xC3) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3]))
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-BYTE_HASH = mix64((np.arange(1, 257, dtype=np.uint64)) * _ODD)
-
-
-@functools.lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2**64, and of its inverse."""
-    inverse = pow(int(_ODD), -1, 1 << 64)
-    size = 1 << bits
-    return tuple(np.multiply.accumulate(np.full(size, base, dtype=np.uint64)) for base in (int(_ODD), inverse))
-
-
 def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Starts of all pieces of the texts that ``offsets`` marks in ``data``."""
     cut = np.zeros(len(data), dtype=bool)
@@ -117,10 +105,7 @@ class PieceIds:
             return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets) - 1, dtype=np.int64)
         starts = cut_pieces(data, offsets)
         ends = np.append(starts[1:], len(data))
-        power, inverse = _powers(max(20, int(len(data)).bit_length()))
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_HASH[data] * power[: len(data)], out=sums[1:])
-        keys = mix64((sums[ends] - sums[starts]) * inverse[starts]) | np.uint64(1)
+        keys = hash_spans(data, starts, ends) | np.uint64(1)
         slot = self.slots(keys)
         new = np.flatnonzero(self.keys[slot] == 0)
         if len(new):
