@@ -230,9 +230,8 @@ def _common_spans(stretches: DataFrame) -> DataFrame:
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``(doc_id, print, text, spans)`` of every row; ``spans`` are word ranges to remove, maybe overlapping."""
-    rows = docs.select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("print")
-    )
+    # Plain columns keep this scan and its shuffle the same in all joins below, so Spark runs them once.
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("print"))
     named = rows.where("doc_id is not null")
     found = runs(named).checkpoint()
     sizes = found.groupBy("prefix").agg(

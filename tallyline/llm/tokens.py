@@ -4,7 +4,8 @@ Byte-level BPE first splits a text by a fixed pattern and never merges across th
 them can be told from neighbouring bytes alone: a text may be cut before a space that begins a word,
 behind an ASCII letter that ends one, and behind a single line feed. All cuts of many texts are found
 at once, and each piece is looked up by a 64-bit hash in a table of pieces already encoded; only new
-pieces reach the tokenizer. The table is emptied when it is full, which changes the speed only.
+pieces reach the tokenizer. A full table keeps what it has, and is emptied once as many further pieces
+were met; that changes the speed only.
 """
 
 from __future__ import annotations
@@ -57,9 +58,9 @@ class PieceIds:
     def clear(self) -> None:
         self.keys = np.zeros(1 << TABLE_BITS, dtype=np.uint64)
         self.entry = np.zeros(1 << TABLE_BITS, dtype=np.int32)
-        self.first = np.zeros(MAX_PIECES + 1, dtype=np.int32)  # where each piece's ids begin in the pool
+        self.first = np.zeros(1 << TABLE_BITS, dtype=np.int32)  # where each piece's ids begin in the pool
         self.pool = np.zeros(1 << 20, dtype=np.uint32)
-        self.count = 0
+        self.count = self.passed = 0
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text or piece."""
@@ -81,18 +82,22 @@ class PieceIds:
             open_ = open_[(held != keys[open_]) & (held != 0)]
         return slot
 
-    def learn(self, keys: np.ndarray, texts: list[bytes]) -> None:
-        """Encodes new pieces and enters them."""
+    def add(self, texts: list[bytes]) -> None:
+        """Encodes pieces and puts their ids behind those of the table's own pieces."""
         ids = [self.encode(text.decode()) for text in texts]
         flat = np.frombuffer(b"".join(ids), dtype="<u4")
         used = int(self.first[self.count])
         while used + len(flat) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
         self.pool[used : used + len(flat)] = flat
-        ends = used + np.cumsum([len(i) // 4 for i in ids])
-        self.first[self.count + 1 : self.count + 1 + len(ids)] = ends
-        numbers = np.arange(self.count, self.count + len(ids))
-        self.count += len(ids)
+        if self.count + len(ids) >= len(self.first):
+            self.first = np.concatenate([self.first, np.zeros(len(ids) + 1, dtype=np.int32)])
+        self.first[self.count + 1 : self.count + 1 + len(ids)] = used + np.cumsum([len(i) // 4 for i in ids])
+
+    def keep(self, keys: np.ndarray) -> None:
+        """Enters the pieces just added."""
+        numbers = np.arange(self.count, self.count + len(keys))
+        self.count += len(keys)
         while len(keys):  # keys that want the same free place take turns
             slot = self.slots(keys)
             _, one = np.unique(slot, return_index=True)
@@ -106,20 +111,20 @@ class PieceIds:
         starts = cut_pieces(data, offsets)
         ends = np.append(starts[1:], len(data))
         keys = hash_spans(data, starts, ends) | np.uint64(1)
+        if self.passed > MAX_PIECES:
+            self.clear()
         slot = self.slots(keys)
+        entry = self.entry[slot]
         new = np.flatnonzero(self.keys[slot] == 0)
         if len(new):
-            fresh, at = np.unique(keys[new], return_index=True)
-            if self.count + len(fresh) > MAX_PIECES or self.first[self.count] > MAX_IDS:
-                self.clear()
-                fresh, at = np.unique(keys, return_index=True)
-                new = np.arange(len(keys))
-            if len(fresh) > MAX_PIECES:
-                raise ValueError("a slice of texts holds more pieces than the table")
+            fresh, at, number = np.unique(keys[new], return_index=True, return_inverse=True)
             raw, which = data.tobytes(), new[at]
-            self.learn(fresh, [raw[a:b] for a, b in zip(starts[which].tolist(), ends[which].tolist())])
-            slot = self.slots(keys)
-        entry = self.entry[slot]
+            self.add([raw[a:b] for a, b in zip(starts[which].tolist(), ends[which].tolist())])
+            entry[new] = self.count + number
+            if self.count + len(fresh) <= MAX_PIECES and self.first[self.count] < MAX_IDS:
+                self.keep(fresh)
+            else:
+                self.passed += len(fresh)
         first = self.first[entry]
         sizes = self.first[entry + 1] - first
         bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
