@@ -7,12 +7,15 @@ on slices whose texts together stay near ``SLICE_BYTES`` (a single longer text i
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 
@@ -23,6 +26,26 @@ IS_SPACE[list(SPACES)] = True
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
 
 
+def release_memory() -> None:
+    """Returns freed memory to the system, as all workers of an executor share its limit, idle ones too."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+@contextlib.contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Sets how many rows Spark sends to Python at once, for a job that runs inside the block."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in slices with about ``most`` bytes of ``text``."""
     for batch in batches:
@@ -34,7 +57,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> I
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
         del batch
-        pa.default_memory_pool().release_unused()  # several workers share an executor's memory
+        release_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

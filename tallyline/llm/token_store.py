@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm import range_coder
-from tallyline.llm.batches import text_slices, utf8
+from tallyline.llm.batches import release_memory, rows_per_batch, text_slices, utf8
 from tallyline.llm.tokens import piece_ids
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 SLICE_BYTES = 1 << 19
+BATCH_ROWS = 1000
 END_ID = 2
 
 STORE = "part int, block int, before long, n_ids long, doc_ids array<long>, lengths array<long>, coded binary"
@@ -67,7 +68,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         ]
     )
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(blocks, STORE).write.parquet(path)
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        ordered.mapInArrow(blocks, STORE).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +93,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                         [pa.array(v, type=t) for v, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))],
                         names=["doc_id", "start", "ids"],
                     )
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     store = spark.read.schema(STORE).parquet(path)
     # One row for each partition that wrote, so the running sum and the broadcast stay small.
