@@ -91,8 +91,8 @@ def ledger(docs: DataFrame) -> DataFrame:
     """``docs`` with all measurements and ``failed``, the bits of the rules each text fails."""
     given = [c for c in docs.columns if c not in (*MEASUREMENTS, "failed")]
     measured = (
-        docs.select(*given, F.expr(_MEASURES).alias("_m"))
-        .select(*given, "_m.*")
+        # As a generator, the measurements are made once, whatever filter follows.
+        docs.select(*given, F.inline(F.array(F.expr(_MEASURES))))
         .withColumn("repeats", F.expr(_REPEATS))
         .withColumn("n_repeat_words", F.expr(_COVERED))
         .withColumn("n_lines", F.size("lines").cast("long"))
