@@ -1,10 +1,8 @@
-"""Fresh, unique and repeatable transaction ids without a global sort.
+"""Fresh, unique and repeatable transaction ids without moving the rows.
 
-New rows are hash-partitioned into a fixed number of partitions and sorted inside each by a
-unique key, so every row's position is fixed by the data alone. Each partition's row count
-(one small row per partition) gives a running offset, and a row's id is
-``start + offset(partition) + position + 1``. Ids are therefore consecutive above ``start``,
-never collide with stored ids, and come out the same on every run over the same input.
+Every record of the downloads has a number of its own: the records of all files before its file,
+runs in load order and files by name, plus its place in the file. Added to the largest stored id it
+gives an id that depends on the data alone. Ids have gaps, and later runs do not move earlier ids.
 """
 
 from __future__ import annotations
@@ -12,32 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
+def file_offsets(files: DataFrame) -> DataFrame:
+    """``(source_file, records_before)`` from ``source_file, loaded_at, load_id, n_records``.
 
-def assign_ids(rows: DataFrame, start: int, key: list[str], partitions: int, out: str = "transaction_id") -> DataFrame:
-    """``rows`` with ``out`` = distinct ids greater than ``start``; ``key`` must be unique per row.
-
-    ``rows`` must be deterministic (the same rows on every evaluation): the partition sizes and
-    the positions are taken from the same repartitioned and sorted rows.
+    Runs are summed first, so that only one row per run meets in a single task.
     """
-    placed = (
-        rows.repartition(partitions, *key)
-        .sortWithinPartitions(*key)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+    earlier_runs = Window.orderBy("loaded_at", "load_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_files = Window.partitionBy("load_id").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        files.groupBy("load_id")
+        .agg(F.min("loaded_at").alias("loaded_at"), F.sum("n_records").alias("n"))
+        .select("load_id", F.coalesce(F.sum("n").over(earlier_runs), F.lit(0)).alias("before_run"))
+    )
+    inside = files.select(
+        "load_id", "source_file", F.coalesce(F.sum("n_records").over(earlier_files), F.lit(0)).alias("before_file")
     )
-    # One row per partition: a bounded table, so its running sum may use a single window.
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    return (
-        placed.join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.lit(int(start)) + F.col("_offset") + F.col("_pos") + F.lit(1))
-        .drop("_mid", "_part", "_pos", "_offset")
+    return inside.join(runs, "load_id").select(
+        "source_file", (F.col("before_run") + F.col("before_file")).alias("records_before")
     )
+
+
+def assign_ids(rows: DataFrame, start: int, files: DataFrame) -> DataFrame:
+    """``rows`` (``source_file, record_no``) with ``transaction_id`` above ``start``."""
+    number = F.lit(start).cast("long") + F.col("records_before") + F.col("record_no")
+    return rows.join(file_offsets(files), "source_file").withColumn("transaction_id", number).drop("records_before")

@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import like_without_escape
 from tallyline.session import spread
 
-# The rule table is configuration; refuse to compile an unbounded one into an expression.
-MAX_RULES = 5000
-
 SIGN_ANY, SIGN_NEG, SIGN_POS = "any", "neg", "pos"
 
 
@@ -36,16 +33,13 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read the (small, bounded) rule table in priority order."""
+    """Read the rule table in priority order; it is configuration and becomes part of the plan."""
     rows = (
         rules.select("priority", "tag", "pattern", "sign")
         .where(F.col("priority").isNotNull() & F.col("pattern").isNotNull())
         .orderBy("priority")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} tag rules; the rule table must stay small")
     return [Rule(int(r.priority), r.tag, r.pattern, r.sign) for r in rows]
 
 
@@ -95,7 +89,7 @@ def winner_of(rules: list[Rule], upper_description: Column, amount: Column) -> C
 
 
 def tag_of_priority(rules: list[Rule], priority: Column) -> Column:
-    """Map a rule priority to its tag (a literal map, so it is a hash lookup)."""
+    """Map a rule priority to its tag through a literal map."""
     if not rules:
         return F.lit(None).cast("string")
     pairs = []
@@ -156,13 +150,17 @@ def rule_hit_counts(entries: DataFrame, rules: DataFrame) -> DataFrame:
         if compiled
         else F.array().cast("array<int>")
     )
+    # Rules see only the text and the sign of a row, so equal ones are tested once.
+    texts = entries.groupBy("description", F.signum("amount").cast("int").alias("amount")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
     counts = (
-        with_upper_description(spread(entries.select("description", "amount")))
-        .select(F.posexplode(hits).alias("pos", "priority"))
+        with_upper_description(spread(texts))
+        .select("n", F.posexplode(hits).alias("pos", "priority"))
         .groupBy("priority")
         .agg(
-            F.count(F.lit(1)).alias("matched"),
-            F.count(F.when(F.col("pos") == 0, True)).alias("won"),
+            F.sum("n").alias("matched"),
+            F.sum(F.when(F.col("pos") == 0, F.col("n"))).alias("won"),
         )
     )
     return (

@@ -19,7 +19,7 @@ from tallyline.operators import checks, duplicates, households, layouts, sketche
 from tallyline.plans import reports
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
-from tallyline.session import checkpoint_root, input_fingerprint, output_dir
+from tallyline.session import checkpoint_root, folder_token, fresh_dir, output_dir
 from tallyline.sinks import csv_export, staging
 from tallyline.streaming import downloads as stream_downloads
 from tallyline.streaming import reports as stream_reports
@@ -28,6 +28,11 @@ from tallyline.sources import downloads as D
 from tallyline.sources import tables as T
 
 
+def _new_output(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A new folder for what a job writes, so results of other calls and other inputs stay readable."""
+    return fresh_dir(spark, f"{name}/{folder_token(tables_dir)}")
+
+
 # ---------------------------------------------------------------- reports over the stored ledger
 
 
@@ -129,9 +134,7 @@ def approx_top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> DownloadBatch:
-    names = ["download_files", "download_lines"]
-    key = input_fingerprint(spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names], code=True)
-    return DownloadBatch(T.download_files(spark, tables_dir), T.download_lines(spark, tables_dir), key)
+    return DownloadBatch(T.download_files(spark, tables_dir), T.download_lines(spark, tables_dir))
 
 
 def scan_download_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,8 +200,8 @@ def route_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bad_download_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data records that would abort a load, with the reason; written as a quarantine table."""
     bad = _batch(spark, tables_dir).bad_records
-    path = output_dir(spark, "bad_download_records")
-    bad.write.mode("overwrite").parquet(path)
+    path = _new_output(spark, tables_dir, "bad_download_records")
+    bad.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -287,9 +290,8 @@ def _load(spark: SparkSession, tables_dir: str) -> LedgerLoad:
 
 
 def _applied(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    names = ["download_files", "download_lines", "ledger_accounts", "ledger_entries", "tag_rules"]
-    version = input_fingerprint(spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names])
-    return apply_load(_load(spark, tables_dir), output_dir(spark, "ledger"), version)
+    root, _, version = _new_output(spark, tables_dir, "ledger").rpartition("/")
+    return apply_load(_load(spark, tables_dir), root, version)
 
 
 def new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,11 +350,8 @@ def account_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retag_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute every stored tag and write the retagged ledger as a new version."""
     entries = T.ledger_entries(spark, tables_dir)
-    version = input_fingerprint(
-        spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in ("ledger_entries", "tag_rules")]
-    )
-    path = f"{output_dir(spark, 'retagged')}/version={version}"
-    tagging.retag(entries, T.tag_rules(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    path = _new_output(spark, tables_dir, "retagged")
+    tagging.retag(entries, T.tag_rules(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -363,12 +362,13 @@ def export_accounts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV export of each accepted run's accounts, read back as written."""
     batch = _batch(spark, tables_dir)
     accounts = batch.accepted_accounts.select("load_id", *csv_export.ACCOUNT_EXPORT_COLUMNS)
-    return csv_export.export_accounts(accounts, output_dir(spark, "exports/accounts"))
+    return csv_export.export_accounts(accounts, _new_output(spark, tables_dir, "exports/accounts"))
 
 
 def export_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV export of each accepted run's normalized transactions, read back as text."""
-    return csv_export.export_transactions(_batch(spark, tables_dir).rows, output_dir(spark, "exports/transactions"))
+    path = _new_output(spark, tables_dir, "exports/transactions")
+    return csv_export.export_transactions(_batch(spark, tables_dir).rows, path)
 
 
 def _latest_run_stage(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -383,7 +383,7 @@ def _latest_run_stage(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stage tables with the most recent accepted run; return the stage transactions."""
     accounts, rows = _latest_run_stage(spark, tables_dir)
-    return staging.refresh_stage(accounts, rows, output_dir(spark, "stage_tables"))[1]
+    return staging.refresh_stage(accounts, rows, _new_output(spark, tables_dir, "stage_tables"))[1]
 
 
 # ---------------------------------------------------------------- streams
@@ -392,8 +392,7 @@ def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_report_top_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored entries into the flagship report; return the report once all have arrived."""
     entries_path = f"{tables_dir.rstrip('/')}/ledger_entries.parquet"
-    key = input_fingerprint(spark, [entries_path, f"{tables_dir.rstrip('/')}/ledger_accounts.parquet"], code=True)
-    root = f"{output_dir(spark, 'streams/report_top_totals')}/{key}"
+    root = f"{output_dir(spark, 'streams/report_top_totals')}/{folder_token(tables_dir)}"
     query = stream_reports.start_report_stream(
         spark, entries_path, T.ledger_accounts(spark, tables_dir), f"{root}/totals", f"{root}/checkpoint"
     )
@@ -420,28 +419,26 @@ def suggest_merchant_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggest.suggest_tags(T.ledger_entries(spark, tables_dir))
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, extra: list[str]) -> DownloadStream:
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DownloadStream:
     base = tables_dir.rstrip("/")
-    paths = [f"{base}/{n}.parquet" for n in ["download_files", "download_lines", *extra]]
-    key = input_fingerprint(spark, paths, code=True)
     return DownloadStream(
         spark,
         f"{base}/download_files.parquet",
         f"{base}/download_lines.parquet",
-        f"{output_dir(spark, 'streams/' + name)}/{key}",
+        f"{output_dir(spark, 'streams/' + name)}/{folder_token(tables_dir)}",
     )
 
 
 def stream_normalize_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize downloads as they stream in, releasing each complete accepted run once."""
-    stream = _stream(spark, tables_dir, "normalize_downloads", [])
+    stream = _stream(spark, tables_dir, "normalize_downloads")
     stream.ingest()
     return stream_downloads.normalize_stream(stream, end_of_input=True)
 
 
 def stream_download_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load streamed download runs into the ledger as each complete run lands."""
-    stream = _stream(spark, tables_dir, "download_loads", ["ledger_entries", "ledger_accounts", "tag_rules"])
+    stream = _stream(spark, tables_dir, "download_loads")
     stream.ingest()
     txns, _ = stream_downloads.load_stream(
         stream,

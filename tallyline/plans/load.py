@@ -7,8 +7,8 @@ rows within one run are all added when none is stored, and none when one is.
 
 Set-based form. For a key that is already stored, no run adds anything. For an unseen key, the
 first run (in load order) that carries the key adds all its copies, and every later run is
-blocked by them. So the whole ordered load is one anti join against the stored keys plus one
-"earliest run per key" aggregation, instead of a loop over runs.
+blocked by them. So the whole ordered load is one anti join against the stored keys plus one window
+that finds the earliest run of each key, instead of a loop over runs.
 
 The stored side of the anti join is limited to the batch's date range (a literal filter that
 reaches the Parquet scan), which is exact because the date is part of the key.
@@ -80,19 +80,11 @@ class LedgerLoad:
         """Batch rows whose key is not stored (all runs together)."""
         return self.rows.join(self.stored_keys, KEY, "left_anti")
 
-    @cached_property
-    def first_runs(self) -> DataFrame:
-        """Per unseen key: the earliest run carrying it."""
-        return self.unseen.groupBy(*KEY).agg(F.min(RUN).alias("first_run"))
-
     @cached_property
     def added(self) -> DataFrame:
         """Rows the ordered load adds: the copies of each unseen key in its earliest run."""
-        return (
-            self.unseen.join(self.first_runs, KEY, "inner")
-            .where(F.col(RUN) == F.col("first_run"))
-            .drop("first_run")
-        )
+        first_run = F.min(RUN).over(Window.partitionBy(*KEY))
+        return self.unseen.withColumn("first_run", first_run).where(F.col(RUN) == F.col("first_run")).drop("first_run")
 
     @cached_property
     def max_stored_id(self) -> int:
@@ -100,13 +92,8 @@ class LedgerLoad:
         return int(r.m) if r.m is not None else 0
 
     def with_new_ids(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows`` with fresh ids, written once as a staging table.
-
-        Both passes of the id assignment evaluate the same deterministic plan (and share its
-        shuffle), so the rows are written only after the ids are attached.
-        """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return materialize(ids.assign_ids(rows, self.max_stored_id, ["source_file", "record_no"], partitions), name)
+        """``rows`` with fresh ids, written once as a staging table."""
+        return materialize(ids.assign_ids(rows, self.max_stored_id, self.batch.file_stats), name)
 
     @cached_property
     def new_transactions_with_ids(self) -> DataFrame:
@@ -281,7 +268,7 @@ def apply_load(
     references); any violation stops the load before anything is written. Both tables are then
     written to ``<ledger_root>/version=<version>/`` and the version gets its ``_COMMITTED``
     marker last, so readers never adopt a half-written version. The stored ledger is never modified, so a failed load leaves it as
-    it was, and re-running a committed version just reads it back.
+    it was, and naming a committed version again just reads it back.
     """
     from tallyline.operators import checks
     from tallyline.session import path_exists, write_marker

@@ -23,25 +23,23 @@ RUN_ORDER = ["loaded_at", "load_id"]
 class DownloadBatch:
     """All derived views of a manifest and its raw lines, built lazily and shared."""
 
-    def __init__(self, manifest: DataFrame, lines: DataFrame, stage_key: str | None = None):
-        """``stage_key``: a fingerprint of the inputs; staged tables are then reused across jobs."""
+    def __init__(self, manifest: DataFrame, lines: DataFrame):
         self.manifest = manifest
         self.lines = lines
-        self.stage_key = stage_key
 
     # ---- scanning
     @cached_property
     def records(self) -> DataFrame:
         """Every CSV record of every delivered listed file, with its manifest columns (staged)."""
         scanned = D.scan_records(
-            self.manifest, self.lines, stage=lambda states: materialize(states, "line_states", self.stage_key)
+            self.manifest, self.lines, stage=lambda states: materialize(states, "line_states")
         )
-        return materialize(scanned, "records", self.stage_key)
+        return materialize(scanned, "records")
 
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file with a header record: its header names (staged; one row per file)."""
-        return materialize(D.file_headers(self.records), "headers", self.stage_key)
+        return materialize(D.file_headers(self.records), "headers")
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -55,22 +53,22 @@ class DownloadBatch:
         Written once as a staging table: bad records, run validation and the normalized rows
         all read it.
         """
-        return materialize(layouts.interpret(self.cells), "interpreted_records", self.stage_key)
+        return materialize(layouts.interpret(self.cells), "interpreted_records")
 
     @cached_property
     def file_stats(self) -> DataFrame:
         """Per delivered file: number of records and whether it has a header record (staged)."""
-        return materialize(D.file_stats(self.records), "file_stats", self.stage_key)
+        return materialize(D.file_stats(self.records), "file_stats")
 
     @cached_property
     def delivered(self) -> DataFrame:
-        """Manifest rows of files that have at least one line (a line is at least one record)."""
-        return self.manifest.join(self.file_stats.select("source_file"), "source_file", "left_semi")
+        """Manifest rows of files that have at least one line."""
+        return D.delivered_files(self.manifest, self.lines)
 
     @cached_property
     def missing(self) -> DataFrame:
         """Manifest rows of files that were never delivered."""
-        return self.manifest.join(self.file_stats.select("source_file"), "source_file", "left_anti")
+        return D.missing_files(self.manifest, self.lines)
 
     # ---- validation
     @cached_property
@@ -87,7 +85,10 @@ class DownloadBatch:
 
     @cached_property
     def run_problems(self) -> DataFrame:
-        """Per run: counts of bad records, short files and accounts listed twice (all runs)."""
+        """Per run: counts of bad records, short files and accounts listed twice (all runs).
+
+        Staged: it has one row per run, and joins against it are planned by its true size.
+        """
         bad = self.bad_records.groupBy("load_id").agg(F.count(F.lit(1)).alias("bad_records"))
         short = (
             self.file_stats.where(~F.col("has_header"))
@@ -101,7 +102,7 @@ class DownloadBatch:
             .groupBy("load_id")
             .agg(F.count(F.lit(1)).alias("duplicate_accounts"))
         )
-        return (
+        problems = (
             self.runs.join(bad, "load_id", "left")
             .join(short, "load_id", "left")
             .join(dup, "load_id", "left")
@@ -113,6 +114,7 @@ class DownloadBatch:
                 F.coalesce("duplicate_accounts", F.lit(0)).cast("long").alias("duplicate_accounts"),
             )
         )
+        return materialize(problems, "run_problems")
 
     @cached_property
     def rejected_runs(self) -> DataFrame:

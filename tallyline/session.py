@@ -9,7 +9,8 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import functools
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -31,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; jobs that write need a shared folder"
             )
@@ -47,6 +48,12 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tallyline/{name}"
 
 
+def folder_token(path: str) -> str:
+    """A short stable name for a folder, from its path alone."""
+    path = path.rstrip("/")
+    return f"{path.rpartition('/')[2]}-{hashlib.sha1(path.encode()).hexdigest()[:10]}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root (one per call)."""
     return f"{checkpoint_root(spark)}/tallyline/{name}/{uuid.uuid4().hex}"
@@ -60,37 +67,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for code that needs a local path in local mode."""
-    return path[5:] if path.startswith("file:") else path
-
-
-
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table below the checkpoint root and return it read back.
 
-def materialize(df: DataFrame, name: str, key: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table below the checkpoint root and return it read back.
-
-    Used for expensive intermediate results that several steps read (a staging table): it cuts
-    the lineage, so a lost executor does not recompute the whole upstream plan, and it gives
-    the optimizer a plain scan instead of a deep expression tree.
-
-    With a ``key`` (a fingerprint of the inputs) the table lives at a stable path and is
-    committed with a marker file; later calls with the same key read the committed table
-    instead of recomputing it. Without a key every call writes a new table.
+    Used for expensive intermediate results that several steps read: it cuts the lineage, so a lost
+    executor does not recompute the whole upstream plan, and it gives the optimizer a plain scan with
+    known sizes. Every call writes a table of its own, so no result can come from older input.
     """
-    spark = df.sparkSession
-    if key is None:
-        path = fresh_dir(spark, f"stage/{name}")
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    path = f"{output_dir(spark, 'stage')}/{key}/{name}"
-    marker = f"{path}/_COMMITTED"
-    if not path_exists(spark, marker):
-        df.write.mode("overwrite").parquet(path)
-        write_marker(spark, marker, key)
-    return spark.read.parquet(path)
-
-
+    path = fresh_dir(df.sparkSession, f"stage/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -107,39 +93,9 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
-@functools.lru_cache(maxsize=1)
-def _code_digest() -> str:
-    """Digest of this package's source, so staged tables never outlive a code change."""
-    import hashlib
-    import pathlib
-
-    h = hashlib.sha1()
-    root = pathlib.Path(__file__).resolve().parent
-    for p in sorted(root.rglob("*.py")):
-        h.update(p.read_bytes())
-    return h.hexdigest()
-
-
-def input_fingerprint(spark: SparkSession, paths: list[str], code: bool = False) -> str:
-    """A short stable token of the given inputs: their paths, sizes and modification times.
-
-    With ``code=True`` the package's source digest is included too.
-    """
-    import hashlib
-
-    h = hashlib.sha1()
-    if code:
-        h.update(_code_digest().encode("utf-8"))
-    for p in sorted(paths):
-        fs, hpath = _fs(spark, p)
-        h.update(p.encode("utf-8"))
-        if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            status = fs.getFileStatus(hpath)
-            h.update(f"{summary.getLength()}:{status.getModificationTime()}".encode("utf-8"))
-    return h.hexdigest()[:16]
-
-
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a marker file."""
+    return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -162,9 +118,9 @@ __all__ = [
     "output_dir",
     "fresh_dir",
     "path_exists",
-    "local_path",
     "materialize",
     "spread",
     "write_marker",
-    "input_fingerprint",
+    "read_marker",
+    "folder_token",
 ]

@@ -15,6 +15,7 @@ rejected runs are written to a quarantine table and contribute nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyline import schemas
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
-from tallyline.session import path_exists, write_marker
+from tallyline.session import path_exists, read_marker, write_marker
 from tallyline.streaming.reports import as_stream_path
 
 
@@ -76,11 +77,18 @@ class DownloadStream:
         return self._bronze("download_lines", schemas.DOWNLOAD_LINES)
 
     def released_runs(self) -> DataFrame:
-        """``load_id, loaded_at`` of runs already released."""
-        path = f"{self.root}/released"
-        if not path_exists(self.spark, path):
+        """``load_id, loaded_at`` of the runs of all committed steps."""
+        paths = [f"{self.root}/released/step={k}" for k in range(self.steps())]
+        if not paths:
             return self.spark.createDataFrame([], "load_id bigint, loaded_at timestamp")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
+
+    def steps(self) -> int:
+        """Number of committed steps. Folders of a step without its marker are leftovers of a stop."""
+        step = 0
+        while path_exists(self.spark, f"{self.root}/steps/{step}"):
+            step += 1
+        return step
 
     def next_runs(self, end_of_input: bool) -> DataFrame:
         """Complete runs not yet released, older than every run that is still open."""
@@ -108,20 +116,13 @@ class DownloadStream:
         runs.select("load_id", "loaded_at").write.mode("overwrite").parquet(f"{self.root}/released/step={step}")
 
 
-def _next_step(spark: SparkSession, root: str) -> int:
-    step = 0
-    while path_exists(spark, f"{root}/steps/{step}"):
-        step += 1
-    return step
-
-
 def normalize_stream(stream: DownloadStream, end_of_input: bool = True) -> DataFrame:
     """Release complete runs: append their canonical rows and quarantine rejected runs.
 
     Returns all canonical rows emitted so far.
     """
     spark = stream.spark
-    step = _next_step(spark, stream.root)
+    step = stream.steps()
     runs = stream.next_runs(end_of_input)
     if runs.limit(1).count() > 0:
         batch = stream.batch_for(runs)
@@ -129,10 +130,10 @@ def normalize_stream(stream: DownloadStream, end_of_input: bool = True) -> DataF
         batch.rejected_runs.write.mode("overwrite").parquet(f"{stream.root}/quarantine/step={step}")
         stream.mark_released(runs, step)
         write_marker(spark, f"{stream.root}/steps/{step}", "normalized")
-    path = f"{stream.root}/normalized"
-    if not path_exists(spark, path):
+    paths = [f"{stream.root}/normalized/step={k}" for k in range(stream.steps())]
+    if not paths:
         return spark.createDataFrame([], "load_id bigint")
-    return spark.read.parquet(path).drop("step")
+    return spark.read.parquet(*paths)
 
 
 def load_stream(
@@ -142,20 +143,26 @@ def load_stream(
     rules: DataFrame,
     end_of_input: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Release complete runs and load them, in order, into the newest ledger version."""
+    """Release complete runs and load them, in order, into the newest ledger version.
+
+    The step's marker is written last and names the version, so it commits the ledger and the released
+    runs together. A stop before it leaves files that no later call reads, and the step is done anew.
+    """
     spark = stream.spark
     ledger_root = f"{stream.root}/ledger"
-    step = _next_step(spark, stream.root)
+    step = stream.steps()
     current_t, current_a = entries, accounts
     if step > 0:
-        current_t = spark.read.parquet(f"{ledger_root}/version={step - 1}/transactions")
-        current_a = spark.read.parquet(f"{ledger_root}/version={step - 1}/accounts")
+        current = read_marker(spark, f"{stream.root}/steps/{step - 1}")
+        current_t = spark.read.parquet(f"{ledger_root}/version={current}/transactions")
+        current_a = spark.read.parquet(f"{ledger_root}/version={current}/accounts")
     runs = stream.next_runs(end_of_input)
     if runs.limit(1).count() == 0:
         return current_t, current_a
     batch = stream.batch_for(runs)
     batch.rejected_runs.write.mode("overwrite").parquet(f"{stream.root}/quarantine/step={step}")
-    txns, accts = apply_load(LedgerLoad(batch, current_t, current_a, rules), ledger_root, str(step))
+    version = f"{step}-{uuid.uuid4().hex}"
+    txns, accts = apply_load(LedgerLoad(batch, current_t, current_a, rules), ledger_root, version)
     stream.mark_released(runs, step)
-    write_marker(spark, f"{stream.root}/steps/{step}", "loaded")
+    write_marker(spark, f"{stream.root}/steps/{step}", version)
     return txns, accts
