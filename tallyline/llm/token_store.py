@@ -70,7 +70,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     with rows_per_batch(docs.sparkSession, BATCH_ROWS):
-        ordered.mapInArrow(blocks, STORE).write.parquet(path)
+        # The ids are coded already; another codec would only cost time and buffers.
+        ordered.mapInArrow(blocks, STORE).write.option("compression", "uncompressed").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -18,9 +18,9 @@ import numpy as np
 
 from tallyline.llm.batches import hash_spans
 
-TABLE_BITS = 20
+TABLE_BITS = 21
 MAX_PIECES = 3 << (TABLE_BITS - 2)
-MAX_IDS = 1 << 22
+MAX_IDS = 1 << 23
 
 # Byte-level vocabularies write a printable byte as itself and the others as signs from U+0100 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
