@@ -83,17 +83,17 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
-                raw = memoryview(range_coder.decode(row["coded"]).tobytes())
+                raw = pa.py_buffer(range_coder.decode(row["coded"]))
                 bounds = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
                 starts = row["before"] + row["part_start"] + bounds[:-1]
-                cuts = (4 * bounds).tolist()
-                texts = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-                for k in range(0, len(texts), 1000):
-                    columns = row["doc_ids"][k : k + 1000], starts[k : k + 1000], texts[k : k + 1000]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(v, type=t) for v, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))],
-                        names=["doc_id", "start", "ids"],
-                    )
+                for k in range(0, len(starts), BATCH_ROWS):
+                    cuts = 4 * bounds[k : k + BATCH_ROWS + 1]
+                    places = pa.py_buffer((cuts - cuts[0]).astype(np.int32))
+                    own = raw.slice(int(cuts[0]), int(cuts[-1] - cuts[0]))
+                    ids = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, places, own])
+                    doc_ids = pa.array(row["doc_ids"][k : k + BATCH_ROWS], type=pa.int64())
+                    start = pa.array(starts[k : k + BATCH_ROWS])
+                    yield pa.RecordBatch.from_arrays([doc_ids, start, ids], names=["doc_id", "start", "ids"])
                 release_memory()
 
     store = spark.read.schema(STORE).parquet(path)
