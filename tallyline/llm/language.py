@@ -134,8 +134,12 @@ def _calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray) -> tup
 def labelled_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], list[str]]:
     """At most ``rows`` texts of ``docs`` and their ``lang``, the same number of each language if there are enough."""
     known = docs.where("lang is not null and text is not null")
+    # Ranking in parts first bounds what the largest language brings to the final ranking.
+    part = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(64))
     chosen = (
-        known.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+        known.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"), part.alias("part"))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang", "part").orderBy("draw", "doc_id")))
+        .where(F.col("turn") <= rows)
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id")))
         .where(F.col("turn") <= rows)
         .orderBy("turn", "draw", "lang")
