@@ -51,6 +51,11 @@ def report_top_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_top_counts(T.ledger_entries(spark, tables_dir), T.ledger_accounts(spark, tables_dir))
 
 
+def report_monthly_cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly money in and out without transfers between own accounts."""
+    return reports.monthly_cash_flow(T.ledger_entries(spark, tables_dir), T.ledger_accounts(spark, tables_dir))
+
+
 def label_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report year and label of every stored transaction."""
     return reports.label_transactions(T.ledger_entries(spark, tables_dir))
@@ -411,7 +416,7 @@ def household_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_internal_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outgoing transfers paired one to one with the incoming transfers they funded."""
-    return transfers.match_transfers(T.ledger_entries(spark, tables_dir))
+    return transfers.match_transfers(T.ledger_entries(spark, tables_dir), T.ledger_accounts(spark, tables_dir))
 
 
 def suggest_merchant_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
