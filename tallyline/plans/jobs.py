@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.amounts import parse_amount
 from tallyline.functions.text import is_blank
-from tallyline.operators import checks, duplicates, households, layouts, sketches, suggest, tagging, transfers
+from tallyline.operators import (
+    checks,
+    coverage,
+    duplicates,
+    households,
+    layouts,
+    pending,
+    phrases,
+    sketches,
+    suggest,
+    tagging,
+    transfers,
+)
 from tallyline.plans import reports
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
@@ -89,6 +101,11 @@ def untagged_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagging.untagged_descriptions(T.ledger_entries(spark, tables_dir), T.tag_rules(spark, tables_dir))
 
 
+def propose_tag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New rule patterns from phrases that tagged transactions share with untagged ones."""
+    return phrases.propose_rules(T.ledger_entries(spark, tables_dir), T.tag_rules(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -332,6 +349,25 @@ def report_top_totals_after_load(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.report_top_totals(txns, accts)
 
 
+def settle_pending_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases loaded both pending and posted; writes a ledger for reports that holds them once.
+
+    The loaded ledger stays whole beside it, since later loads compare with it.
+    """
+    ledger = _applied(spark, tables_dir)[0]
+    path = _new_output(spark, tables_dir, "settled")
+    pending.settled_purchases(ledger).write.parquet(f"{path}/purchases")
+    purchases = spark.read.parquet(f"{path}/purchases")
+    pending.settle(ledger, purchases).write.parquet(f"{path}/transactions")
+    return purchases
+
+
+def find_download_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods that no download covers for an account."""
+    spans = coverage.covered_spans(T.ledger_entries(spark, tables_dir), _batch(spark, tables_dir).rows)
+    return coverage.coverage_gaps(spans)
+
+
 def overlap_blocked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and account: rows added and rows blocked as already stored."""
     return _load(spark, tables_dir).overlap
