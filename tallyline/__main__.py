@@ -3,13 +3,12 @@
     python -m tallyline <job> <tables_dir> [--out PATH] [--show N]
 
 Without ``--out`` the first rows are shown; with it the full result is written as Parquet.
-``load_ledger`` prints the accounts and transactions of every accepted run as it loads.
+Loads print the accounts and transactions of every accepted run.
 """
 
 from __future__ import annotations
 
 import argparse
-import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -35,10 +34,6 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if args.job in ("load_ledger", "load_ledger_accounts", "report_top_totals_after_load"):
-        logger = logging.getLogger("tallyline")
-        logger.setLevel(logging.INFO)
-        logger.addHandler(logging.StreamHandler(sys.stdout))
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

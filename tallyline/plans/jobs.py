@@ -28,7 +28,7 @@ from tallyline.operators import (
     tagging,
     transfers,
 )
-from tallyline.plans import reports
+from tallyline.plans import imports, reports
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
 from tallyline.session import checkpoint_root, folder_token, fresh_dir, output_dir
@@ -333,6 +333,12 @@ def assign_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir).new_transactions_with_ids.select("source_file", "record_no", "transaction_id")
 
 
+def import_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole import in one call; returns what each run held and added."""
+    root, _, version = _new_output(spark, tables_dir, "imports").rpartition("/")
+    return imports.import_downloads(_load(spark, tables_dir), f"{root}/{version}", version)
+
+
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize, stage and load every accepted run, retag, and write the ledger as a new version."""
     return _applied(spark, tables_dir)[0]
@@ -412,18 +418,9 @@ def export_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_export.export_transactions(_batch(spark, tables_dir).rows, path)
 
 
-def _latest_run_stage(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    batch = _batch(spark, tables_dir)
-    latest = batch.accepted_runs.orderBy(F.desc("loaded_at"), F.desc("load_id")).select("load_id").limit(1).collect()
-    run = latest[0].load_id if latest else None
-    accounts = batch.accepted_accounts.where(F.col("load_id") == F.lit(run))
-    rows = batch.rows.where(F.col("load_id") == F.lit(run))
-    return accounts, rows
-
-
 def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stage tables with the most recent accepted run; return the stage transactions."""
-    accounts, rows = _latest_run_stage(spark, tables_dir)
+    accounts, rows = imports.latest_run(_batch(spark, tables_dir))
     return staging.refresh_stage(accounts, rows, _new_output(spark, tables_dir, "stage_tables"))[1]
 
 

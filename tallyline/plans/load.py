@@ -16,7 +16,6 @@ reaches the Parquet scan), which is exact because the date is part of the key.
 
 from __future__ import annotations
 
-import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -30,8 +29,6 @@ from tallyline.session import materialize, spread
 
 RUN = "run_order"
 
-_log = logging.getLogger(__name__)
-
 
 def run_order() -> F.Column:
     """Sortable run position: (loaded_at, load_id)."""
@@ -117,8 +114,8 @@ class LedgerLoad:
         return tagging.apply_tags(combined, self.compiled_rules).select(*cols, "merchant_tag")
 
     @cached_property
-    def new_accounts(self) -> DataFrame:
-        """Accounts of accepted runs whose id is not stored, as listed by their earliest run."""
+    def first_listings(self) -> DataFrame:
+        """Accounts of accepted runs whose id is not stored, with the earliest run that lists them."""
         listed = self.batch.accepted_accounts.join(self.accounts.select("account_id"), "account_id", "left_anti")
         first = listed.groupBy("account_id").agg(
             F.min(
@@ -126,6 +123,7 @@ class LedgerLoad:
             ).alias("f")
         )
         return first.select(
+            F.col("f.run.load_id").alias("load_id"),
             "account_id",
             F.col("f.institution").alias("institution"),
             F.col("f.account_name").alias("account_name"),
@@ -133,6 +131,11 @@ class LedgerLoad:
             F.col("f.source_file").alias("source_file"),
         )
 
+    @cached_property
+    def new_accounts(self) -> DataFrame:
+        """The accounts a load adds, as listed by their earliest run."""
+        return self.first_listings.drop("load_id")
+
     @cached_property
     def ledger_accounts(self) -> DataFrame:
         """Stored accounts unchanged plus the new ones."""
@@ -260,13 +263,13 @@ def apply_load(
     load: LedgerLoad,
     ledger_root: str,
     version: str,
-    report_runs=None,
+    report_runs=print,
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, write and commit the loaded ledger as a new version; return both tables.
 
     The stored ledger and the additions are checked first (unique ids, required values, account
-    references); any violation stops the load before anything is written. Both tables are then
-    written to ``<ledger_root>/version=<version>/`` and the version gets its ``_COMMITTED``
+    references); any violation stops the load before anything is written. ``report_runs`` gets one line
+    of counts per run. Both tables are then written to ``<ledger_root>/version=<version>/`` and the version gets its ``_COMMITTED``
     marker last, so readers never adopt a half-written version. The stored ledger is never modified, so a failed load leaves it as
     it was, and naming a committed version again just reads it back.
     """
@@ -278,9 +281,8 @@ def apply_load(
     marker = f"{base}/_COMMITTED"
     if not path_exists(spark, marker):
         checks.assert_clean(checks.ledger_audit(load.entries, load.accounts).unionByName(load.audit_additions()))
-        say = report_runs or _log.info
         for r in load.batch.run_counts.orderBy("load_id").toLocalIterator():
-            say(f"load {r.load_id}: {r.n_accounts} accounts, {r.n_transactions} transactions")
+            report_runs(f"load {r.load_id}: {r.n_accounts} accounts, {r.n_transactions} transactions")
         load.ledger.write.mode("overwrite").parquet(f"{base}/transactions")
         load.ledger_accounts.write.mode("overwrite").parquet(f"{base}/accounts")
         write_marker(spark, marker, version)
