@@ -36,6 +36,7 @@ from tallyline.sinks import csv_export, staging
 from tallyline.streaming import downloads as stream_downloads
 from tallyline.streaming import reports as stream_reports
 from tallyline.streaming.downloads import DownloadStream
+from tallyline.streaming.releases import INPUTS, RunReleases, start_releases
 from tallyline.sources import downloads as D
 from tallyline.sources import tables as T
 
@@ -427,15 +428,34 @@ def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def stream_report_top_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the stored entries into the flagship report; return the report once all have arrived."""
+def _report_changes(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream the stored entries to their end; all changes of the report so far, with their ``batch``."""
     entries_path = f"{tables_dir.rstrip('/')}/ledger_entries.parquet"
-    root = f"{output_dir(spark, 'streams/report_top_totals')}/{folder_token(tables_dir)}"
+    root = f"{output_dir(spark, 'streams/' + name)}/{folder_token(tables_dir)}"
     query = stream_reports.start_report_stream(
-        spark, entries_path, T.ledger_accounts(spark, tables_dir), f"{root}/totals", f"{root}/checkpoint"
+        spark, entries_path, T.ledger_accounts(spark, tables_dir), f"{root}/changes", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return stream_reports.report_from_totals(spark.read.parquet(f"{root}/totals"))
+    return spark.read.parquet(f"{root}/changes")
+
+
+def stream_report_top_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored entries into the flagship report; return the report once all have arrived."""
+    changes = _report_changes(spark, tables_dir, "report_top_totals")
+    return stream_reports.in_report_order(stream_reports.latest_changes(changes))
+
+
+def stream_report_top_totals_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream changed rows of the flagship report to dashboards; return the last change of each row."""
+    return stream_reports.latest_changes(_report_changes(spark, tables_dir, "report_top_totals_changes"))
+
+
+def stream_release_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release each load run once all its announced files and lines have arrived; hold back the rest."""
+    base = tables_dir.rstrip("/")
+    releases = RunReleases(spark, f"{output_dir(spark, 'streams/release_runs')}/{folder_token(tables_dir)}")
+    start_releases(releases, {name: f"{base}/{name}.parquet" for name in INPUTS}).awaitTermination()
+    return releases.states()
 
 
 # ---------------------------------------------------------------- analysis

@@ -41,6 +41,14 @@ DOWNLOAD_LINES = StructType(
     ]
 )
 
+DOWNLOAD_TOTALS = StructType(
+    [
+        StructField("load_id", LongType()),
+        StructField("n_files", LongType()),
+        StructField("n_lines", LongType()),
+    ]
+)
+
 LEDGER_ACCOUNTS = StructType(
     [
         StructField("account_id", LongType()),
@@ -75,6 +83,7 @@ TAG_RULES = StructType(
 TABLES = {
     "download_files": DOWNLOAD_FILES,
     "download_lines": DOWNLOAD_LINES,
+    "download_totals": DOWNLOAD_TOTALS,
     "ledger_accounts": LEDGER_ACCOUNTS,
     "ledger_entries": LEDGER_ENTRIES,
     "tag_rules": TAG_RULES,
@@ -110,6 +119,7 @@ __all__ = [
     "TOTAL",
     "DOWNLOAD_FILES",
     "DOWNLOAD_LINES",
+    "DOWNLOAD_TOTALS",
     "LEDGER_ACCOUNTS",
     "LEDGER_ENTRIES",
     "TAG_RULES",

@@ -3,13 +3,13 @@
 Entries stream in from a file source in any order; the account table is static. Each
 micro-batch joins its entries to the accounts (a stream-static join) and updates the running
 count and net total per (year, label) in the streaming state store. No watermark is set: rows
-of any date are accepted whenever they arrive. The complete result table is written after every
-micro-batch, and the checkpoint keeps the source offsets and the state, so a restart continues
+of any date are accepted whenever they arrive. The checkpoint keeps the source offsets and the state, so a restart continues
 where it stopped and never counts a row twice.
 
-Each trigger writes only the groups it changed (update mode), as its own folder
+Each trigger writes the report rows it changed, and only those (update mode), as its own folder
 ``batch=<id>`` (replaced if the trigger is replayed), so the cost of a trigger follows the new
-rows, not the size of the report. Reading takes the latest version of every group.
+rows, not the size of the report. The folders' numbers keep the order of changes: a dashboard that
+replaces its row of a year and label by each change shows the current report.
 """
 
 from __future__ import annotations
@@ -55,39 +55,30 @@ def start_report_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+        report_rows(batch).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def latest_totals(updates: DataFrame) -> DataFrame:
-    """The current totals per group from the per-trigger updates (the latest trigger wins)."""
-    latest = F.max_by(F.struct("count_transactions", "total_transactions"), F.col("batch"))
-    return (
-        updates.groupBy("year", "transaction_description")
-        .agg(latest.alias("t"))
-        .select(
-            "year",
-            "transaction_description",
-            F.col("t.count_transactions").alias("count_transactions"),
-            F.col("t.total_transactions").alias("total_transactions"),
-        )
+def report_rows(totals: DataFrame) -> DataFrame:
+    """The report's rows of running totals: repeated labels only. Counts never fall, so a row stays."""
+    return totals.where(F.col("count_transactions") > 1).select(
+        F.col("year").cast("int").alias("year"),
+        "transaction_description",
+        F.col("count_transactions").cast("long").alias("count_transactions"),
+        F.col("total_transactions").cast(TOTAL).alias("total_transactions"),
+        F.abs(F.col("total_transactions")).cast(TOTAL).alias("absolute_total_transactions"),
     )
 
 
-def report_from_totals(totals: DataFrame) -> DataFrame:
-    """The flagship report's rows from the streamed per-label totals."""
-    return (
-        latest_totals(totals)
-        .where(F.col("count_transactions") > 1)
-        .select(
-            F.col("year").cast("int").alias("year"),
-            "transaction_description",
-            F.col("count_transactions").cast("long").alias("count_transactions"),
-            F.col("total_transactions").cast(TOTAL).alias("total_transactions"),
-            F.abs(F.col("total_transactions")).cast(TOTAL).alias("absolute_total_transactions"),
-        )
-        .orderBy(F.desc("absolute_total_transactions"), "year", "transaction_description")
-    )
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each year and label: the report over all entries read so far."""
+    values = ["count_transactions", "total_transactions", "absolute_total_transactions"]
+    last = F.max_by(F.struct(*values), "batch").alias("last")
+    return changes.groupBy("year", "transaction_description").agg(last).select("year", "transaction_description", "last.*")
+
+
+def in_report_order(report: DataFrame) -> DataFrame:
+    return report.orderBy(F.desc("absolute_total_transactions"), "year", "transaction_description")

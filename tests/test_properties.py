@@ -172,7 +172,7 @@ def test_restarted_streams_count_nothing_twice(spark):
 def test_stream_report_over_several_triggers(spark, scratch):
     from tallyline.plans import reports
     from tallyline.sources import tables as T
-    from tallyline.streaming.reports import report_from_totals, start_report_stream
+    from tallyline.streaming.reports import latest_changes, start_report_stream
 
     d = data_dir("sf0.001")
     entries = T.ledger_entries(spark, d)
@@ -186,6 +186,6 @@ def test_stream_report_over_several_triggers(spark, scratch):
     )
     query.awaitTermination()
     assert len([p for p in __import__("os").listdir(f"{scratch}/totals") if p.startswith("batch=")]) >= 2
-    got = report_from_totals(spark.read.parquet(f"{scratch}/totals"))
+    got = latest_changes(spark.read.parquet(f"{scratch}/totals"))
     expected = reports.report_top_totals(entries, accounts)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
