@@ -17,7 +17,8 @@ from tallyline.session import fresh_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every rule of the current prose policy."""
-    return quality.ledger(docs).where(quality.passes("prose-2")).select(docs.columns)
+    toxic = quality.toxic_words(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality.ledger(docs, toxic).where(quality.passes("prose-3")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,13 +18,15 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's measurements, failed rules, and whether it is kept."""
+    docs = documents(spark, tables_dir)
+    toxic = quality.toxic_words(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     base_failed = ~quality.passes("base")
-    return quality.ledger(documents(spark, tables_dir).select("doc_id", "text")).select(
+    return quality.ledger(docs.select("doc_id", "text"), toxic).select(
         "doc_id",
         *quality.MEASUREMENTS,
         "failed",
         base_failed.alias("base_failed"),
-        (~base_failed & quality.passes("prose-2")).alias("kept"),
+        (~base_failed & quality.passes("prose-3")).alias("kept"),
     )
 
 

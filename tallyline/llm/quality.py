@@ -4,6 +4,9 @@
 versioned set of rules, so judging a corpus under another policy, or asking what dropping one rule
 would bring back (``ablation``), reads the ledger's bits and never the texts again.
 
+Toxic text is found by words in any language: ``toxic_words`` learns them from labelled documents, and
+``ledger`` counts them. Ledgers to be compared need the same words.
+
 Everything is built from Spark's own functions. A text is split into words once; the word array is
 bound to a lambda variable, so no measurement repeats the split.
 
@@ -13,6 +16,7 @@ alike; other columns stay as they are, and a column named like a new one is repl
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +25,10 @@ from pyspark.sql import functions as F
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+LETTER_RUNS = "split(lower({}), '[^\\\\p{{L}}\\\\p{{M}}]+')"
+MIN_TOXIC_DOCS = 3  # toxic documents that must hold a word before it counts as toxic
+TOXIC_TO_CLEAN = 10  # and how many of them there must be for each clean document that holds it
+MAX_TOXIC_WORDS = 20_000  # bounds the query's size; the words of most toxic documents come first
 
 # One text in; all measurements that need its words or lines out. Windows are compared by hash.
 _MEASURES = f"""
@@ -33,6 +41,7 @@ transform(array(coalesce(text, '')), t -> transform(
         'n_symbols', cast(regexp_count(t, '{SYMBOLS}') as bigint),
         'n_capitals', cast(regexp_count(t, '\\\\p{{Lu}}') as bigint),
         'n_insults', cast(regexp_count(lower(t), '\\\\b({"|".join(INSULTS)})\\\\b') as bigint),
+        'n_toxic_words', <toxic>,
         'lines', filter(split(t, '\\n'), l -> l rlike '[^ \\\\x09-\\\\x0D]'),
         'windows', if(size(array_distinct(g)) = size(g), array(), g)))[0])[0])[0]
 """
@@ -51,7 +60,8 @@ transform(array(repeats), p -> aggregate(transform(p, (x, k) ->
 """
 
 MEASUREMENTS = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_insults"
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_insults",
+    "n_toxic_words",
 )
 
 
@@ -72,13 +82,15 @@ RULES = (
     Rule("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
     Rule("capitals", "2 * n_capitals > word_chars"),
     Rule("insults", "n_insults >= 2 and 500 * n_insults > n_words"),
+    Rule("toxic_words", "n_toxic_words >= 2 and 500 * n_toxic_words > n_words"),
 )
 
 # Policies never change once used; a new version gets a new name.
 POLICIES = {
     "base": ("few_words", "repeated_windows"),
-    "prose-1": tuple(rule.name for rule in RULES if rule.name != "insults"),
-    "prose-2": tuple(rule.name for rule in RULES),
+    "prose-1": tuple(rule.name for rule in RULES[:6]),
+    "prose-2": tuple(rule.name for rule in RULES[:7]),
+    "prose-3": tuple(rule.name for rule in RULES[:8]),
 }
 
 
@@ -87,12 +99,63 @@ def policy_mask(policy: str) -> int:
     return sum(1 << bit for bit, rule in enumerate(RULES) if rule.name in POLICIES[policy])
 
 
-def ledger(docs: DataFrame) -> DataFrame:
-    """``docs`` with all measurements and ``failed``, the bits of the rules each text fails."""
+# The bit of ``doc_id`` in a bitmap.
+_MARKED = """(shiftright(cast(conv(hex(substr({}, cast(bitmap_bit_position(doc_id) div 8 as int) + 1, 1)), 16, 10) as int),
+  cast(bitmap_bit_position(doc_id) % 8 as int)) & 1)"""
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words typical of toxic documents, from ``docs`` and ``labels`` of ``(doc_id, toxic)``, 1 or 0.
+
+    Languages (``lang``) with more toxic than clean labels teach nothing, as their everyday words would
+    look toxic. A document labelled both ways counts as toxic.
+    """
+    # One bit for each document id is small enough to broadcast, so no text is shuffled.
+    marks = (
+        labels.where("toxic in (0, 1)")
+        .groupBy(F.expr("bitmap_bucket_number(doc_id)").alias("bucket"))
+        .agg(
+            F.expr("bitmap_construct_agg(bitmap_bit_position(doc_id))").alias("labelled"),
+            F.expr("bitmap_construct_agg(bitmap_bit_position(if(toxic = 1, doc_id, null)))").alias("toxic"),
+        )
+    )
+    known = (
+        docs.select("doc_id", "lang", "text")
+        .join(F.broadcast(marks), F.expr("bitmap_bucket_number(doc_id) = bucket"))
+        .where(f"{_MARKED.format('labelled')} = 1")
+        .select("lang", "text", F.expr(_MARKED.format("toxic")).alias("toxic"))
+    )
+    taught = known.groupBy(F.col("lang").alias("taught")).agg(F.avg("toxic").alias("share")).where("share <= 0.5")
+    words = F.explode(F.array_distinct(F.expr(LETTER_RUNS.format("text")))).alias("word")
+    found = (
+        known.join(F.broadcast(taught), F.col("lang").eqNullSafe(F.col("taught")), "left_semi")
+        .select("toxic", words)
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("docs"))
+        .where((F.col("toxic") >= MIN_TOXIC_DOCS) & (F.col("toxic") >= TOXIC_TO_CLEAN * (F.col("docs") - F.col("toxic"))))
+        .where("word != ''")
+        .orderBy(F.desc("toxic"), "word")
+        .limit(MAX_TOXIC_WORDS)
+    )
+    return [row.word for row in found.collect()]
+
+
+def _measures(words: Iterable[str]) -> str:
+    """The measurements, with ``words`` (of letters only) as the toxic ones."""
+    listed = ", ".join(f"'{word}'" for word in words)
+    count = f"cast(size(filter({LETTER_RUNS.format('t')}, x -> x in ({listed}))) as bigint)" if listed else "0L"
+    return _MEASURES.replace("<toxic>", count)
+
+
+def ledger(docs: DataFrame, toxic: Iterable[str] = ()) -> DataFrame:
+    """``docs`` with all measurements and ``failed``, the bits of the rules each text fails.
+
+    ``toxic`` are the words that count as toxic, as ``toxic_words`` returns them.
+    """
     given = [c for c in docs.columns if c not in (*MEASUREMENTS, "failed")]
     measured = (
         # As a generator, the measurements are made once, whatever filter follows.
-        docs.select(*given, F.inline(F.array(F.expr(_MEASURES))))
+        docs.select(*given, F.inline(F.array(F.expr(_measures(toxic)))))
         .withColumn("repeats", F.expr(_REPEATS))
         .withColumn("n_repeat_words", F.expr(_COVERED))
         .withColumn("n_lines", F.size("lines").cast("long"))

@@ -109,6 +109,20 @@ def test_quality_ablation(spark):
     assert found == {"few_words": (3, 1), "repeated_windows": (3, 1)}
 
 
+def test_toxic_words_of_every_language(spark):
+    # Made-up words stand for insults: "grobnix" and "vilmot" occur in toxic texts only.
+    plain = {"de": "der Tag war lang und das Haus am See blieb still", "fr": "la maison du lac est restée calme tout le jour"}
+    bad = {"de": "Grobnix, grobnix!", "fr": "Vilmot (vilmot)"}
+    rows = [(lang, f"{plain[lang]} {bad[lang] if n < 4 else n}", int(n < 4)) for lang in plain for n in range(12)]
+    rows += [("it", "il giorno era lungo e la casa sul lago era quieta", 1)] * 4
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string, toxic int")
+    words = quality.toxic_words(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert words == ["grobnix", "vilmot"]
+    judged = quality.ledger(docs, words).select("lang", "toxic", quality.passes("prose-3").alias("kept")).collect()
+    assert all(r.kept == (r.toxic == 0 or r.lang == "it") for r in judged)
+    assert quality.ledger(docs).where(quality.passes("prose-3")).count() == docs.count()
+
+
 def test_language_of_unseen_texts():
     rng = random.Random(5)
     ends = {"xx": "ka lo mi".split(), "yy": "sch ung est".split(), "zz": "éa ôt ñu".split()}
