@@ -5,9 +5,10 @@ which is rendered once. What follows becomes the two completions, as pieces of t
 to be learned (answers of the assistant, with their end mark) or not (everything else).
 
 Defined cases: pairs present on one side only have an empty other completion; conversations that are
-equal throughout have two empty completions; of rows that repeat a turn number, the first by role and
-text counts; a null text is rendered as empty; rows without ``pair_id`` or ``turn`` are left out, as
-they have no place. A pair becomes one row, so a conversation must fit a single value of Spark.
+equal throughout have two empty completions; exact repeats of a message within its turn count once;
+differing messages of one turn all stay, ordered by role and text; messages without ``turn`` stand at the
+end; a null text is rendered as empty; rows without ``pair_id`` are left out, as they belong to no
+conversation. A pair becomes one row, so a conversation must fit a single value of Spark.
 """
 
 from __future__ import annotations
@@ -50,9 +51,11 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         rejected.select(*columns, none.alias("chosen"), said.alias("rejected"))
     )
     turns = (
-        sides.where("pair_id is not null and turn is not null")
+        sides.where("pair_id is not null")
         .groupBy(*columns)
-        .agg(F.min("chosen").alias("chosen"), F.min("rejected").alias("rejected"))
+        .agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in ("chosen", "rejected")))
+        .select(*columns, F.posexplode(F.arrays_zip("chosen", "rejected")).alias("n", "said"))
+        .select("pair_id", F.struct(F.col("turn").isNull().alias("last"), "turn", "n").alias("turn"), "said.*")
         .withColumn("parted", F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
     )
     pairs = turns.groupBy("pair_id").agg(

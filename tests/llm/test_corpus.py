@@ -156,6 +156,16 @@ def test_preference_pairs(spark):
     assert preferences.preference_pairs(chosen.limit(0), rejected.limit(0)).count() == 0
 
 
+def test_odd_turns_lose_no_message(spark):
+    # Made-up chat turns: one number for two messages, a null beside a text, and no number.
+    said = [(1, 0, "user", "Hi"), (1, 0, "user", None), (1, 0, "user", "Hey"), (1, None, "user", "Bye"), (1, 1, "assistant", "Yes")]
+    turns = spark.createDataFrame([*said, said[0]], "pair_id long, turn int, role string, text string")
+    (pair,) = preferences.preference_pairs(turns, turns).collect()
+    assert [p.split("\n")[1] for p in pair.prompt.split("<|im_start|>")[1:]] == [f"{t}<|im_end|>" for t in ("", "Hey", "Hi", "Yes", "Bye")]
+    (pair,) = preferences.preference_pairs(turns, turns.where("turn is not null")).collect()
+    assert [p.text for p in pair.chosen] == ["<|im_start|>user\n", "Bye<|im_end|>\n"] and pair.rejected == []
+
+
 def test_leaks_with_and_without_edits(spark, docs):
     item = "The quick brown fox jumps over the lazy dog, while seven wizards brew a very odd potion at dawn."
     changed = item.replace("quick", "quack").replace("odd", "old")
