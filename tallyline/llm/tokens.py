@@ -4,7 +4,8 @@ Byte-level BPE first splits a text by a fixed pattern and never merges across th
 them can be told from neighbouring bytes alone: a text may be cut before a space that begins a word,
 behind an ASCII letter that ends one, and behind a single line feed. All cuts of many texts are found
 at once, and each piece is looked up by a 64-bit hash in a table of pieces already encoded; only new
-pieces reach the tokenizer. A full table keeps what it has, and is emptied once as many further pieces
+pieces reach the tokenizer. Names of added tokens, such as an end mark, are pieces of their own, and the
+text on either side is cut like a text by itself. A full table keeps what it has, and is emptied once as many further pieces
 were met; that changes the speed only.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 
 import numpy as np
@@ -45,13 +47,19 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class PieceIds:
-    """The tokenizer of one file, with the table of pieces it has encoded."""
+    """The tokenizer of one file, with the table of pieces it has encoded.
 
-    def __init__(self, path: str):
+    With ``names_as_text``, the names of special tokens in a text are ordinary text.
+    """
+
+    def __init__(self, path: str, names_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = names_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        names = sorted((t.content.encode() for t in added if not (names_as_text and t.special)), key=len, reverse=True)
+        self.names = re.compile(b"|".join(map(re.escape, names))) if names else None
         self.model = self.tokenizer.model
         self.clear()
 
@@ -104,11 +112,23 @@ class PieceIds:
             self.keys[slot[one]], self.entry[slot[one]] = keys[one], numbers[one]
             keys, numbers = np.delete(keys, one), np.delete(numbers, one)
 
+    def cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Starts of all pieces, with each name of an added token as one piece."""
+        spans = [m.span() for m in self.names.finditer(data)] if self.names else []
+        if not spans:
+            return cut_pieces(data, offsets)
+        begin, end = np.array(spans, dtype=offsets.dtype).T
+        inside = np.searchsorted(offsets, begin, "right") == np.searchsorted(offsets, end, "left")
+        begin, end = begin[inside], end[inside]  # not across two texts
+        starts = cut_pieces(data, np.sort(np.concatenate([offsets, begin, end])))
+        name = np.searchsorted(begin, starts, "left") - 1  # the last name that begins before the start
+        return starts[(name < 0) | (starts >= np.append(end, 0)[name])]
+
     def texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
         if not len(data):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets) - 1, dtype=np.int64)
-        starts = cut_pieces(data, offsets)
+        starts = self.cut(data, offsets)
         ends = np.append(starts[1:], len(data))
         keys = hash_spans(data, starts, ends) | np.uint64(1)
         if self.passed > MAX_PIECES:
@@ -133,10 +153,10 @@ class PieceIds:
 
 
 @functools.lru_cache(maxsize=2)
-def piece_ids(path: str) -> PieceIds:
-    """One table for each worker process and tokenizer file."""
+def piece_ids(path: str, names_as_text: bool = False) -> PieceIds:
+    """One table for each worker process, tokenizer file and reading of special names."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return PieceIds(path)
+    return PieceIds(path, names_as_text)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:

@@ -207,6 +207,18 @@ def test_coder_round_trip_and_damage(ids):
             range_coder.decode(bytes(damaged))
 
 
+@pytest.mark.parametrize("names_as_text", [False, True])
+def test_names_of_added_tokens(names_as_text):
+    end = "<|endoftext|>"
+    held = [end, f"one {end} two", f"a  {end}{end}\n b", "", "half <|endof", "text|> rest", f"x\n{end}\ny ", "plain words"]
+    raw = [t.encode() for t in held]
+    pieces = piece_ids(tokenizer_file(), names_as_text)
+    ids, counts = pieces.texts(np.frombuffer(b"".join(raw), dtype=np.uint8), np.cumsum([0, *map(len, raw)]))
+    expected = [pieces.tokenizer.encode(t, add_special_tokens=False).ids for t in held]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert (expected[0] == [50256]) != names_as_text
+
+
 def test_stored_tokens(spark, docs, by_id, scratch, monkeypatch):
     monkeypatch.setattr(token_store, "BLOCK_IDS", 500)
     token_store.write_tokens(docs, f"{scratch}/tokens", tokenizer_file())
