@@ -59,7 +59,7 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         F.col("shard").cast("int"),
-        F.col("slot").cast("int"),
+        F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import (
     decontaminate,
+    jobs,
     language,
     mixing,
     preferences,
@@ -254,6 +255,11 @@ def test_shards_are_even_and_gapless(docs):
     assert sharding.shuffle_to_shards(docs.limit(0), "doc_id", 7).count() == 0
 
 
+def test_slots_are_long(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert dict(jobs.shuffled_shards(spark, scratch).dtypes)["slot"] == "bigint"
+
+
 def test_hypergeometric_draws():
     rng = np.random.default_rng(1)
     draws = [sharding.hypergeometric(rng, 30, 70, 20) for _ in range(4000)]
