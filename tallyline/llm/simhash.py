@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     """
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("lowest"))
-    groups = connected_components(links(distinct.select("fp")))
+    groups = connected_components(links(distinct.select("fp"), radius))
     named = distinct.join(groups, distinct.fp == groups.vertex, "left").select(
         "fp", "lowest", F.coalesce("component", "fp").alias("component")
     )

@@ -73,6 +73,17 @@ def test_fingerprints_and_groups(docs, by_id):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*group.values()})
 
 
+def test_groups_within_a_wider_radius(spark):
+    words = [f"word{n}" for n in range(120)]
+    base = " ".join(words)
+    changed = (" ".join([*words[:n], "other", *words[n + 1 :]]) for n in range(120))
+    far = lambda t: (simhash.fingerprint(t.encode()) ^ simhash.fingerprint(base.encode())) % (1 << 64)
+    other = next(t for t in changed if 4 < far(t).bit_count() <= 7)
+    rows = spark.createDataFrame([(1, base), (2, other)], "doc_id long, text string")
+    assert {r.component_id for r in simhash.near_duplicates(rows, radius=7).collect()} == {1}
+    assert {r.component_id for r in simhash.near_duplicates(rows).collect()} == {1, 2}
+
+
 def test_tree_search_finds_all_links_in_a_dense_group():
     rng = np.random.default_rng(3)
     flips = np.uint64(1) << rng.integers(0, 64, (500, 5)).astype(np.uint64)
