@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.batches import byte_texts, text_slices
@@ -49,16 +49,24 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * bits > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 
+def _row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fp)`` for every row; ``fp`` is the fingerprint as a signed integer. Null text is empty."""
+    """``(doc_id, key, fp)`` for every row; ``fp`` is the fingerprint as a signed integer. Null text is empty.
+
+    ``key`` is a hash of ``doc_id`` and text.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             prints = [fingerprint(text, shingle_words) for text in byte_texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "fp"])
+            columns = [batch.column("doc_id"), batch.column("key"), pa.array(prints, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "fp"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(digest, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long"), _row_key().alias("key"), F.col("text").cast("string"))
+    return rows.mapInArrow(digest, "doc_id long, key long, fp long")
 
 
 def _lowest(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -165,12 +173,8 @@ def links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, fp, component_id)`` for every row; ``component_id`` is the smallest ``doc_id`` of its group.
-
-    Null and blank texts share the fingerprint 0 and are one group. Repeated rows are returned as
-    often as they occur. A row without ``doc_id`` belongs to its group but never names it.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """``(doc_id, key, fp, component, component_id)`` for every row."""
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("lowest"))
     groups = connected_components(links(distinct.select("fp"), radius))
@@ -178,16 +182,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
         "fp", "lowest", F.coalesce("component", "fp").alias("component")
     )
     lowest = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    return prints.join(named.join(lowest, "component").select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", "component_id"
-    )
+    return prints.join(named.join(lowest, "component").select("fp", "component", "component_id"), "fp")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
+    """``(doc_id, fp, component_id)`` for every row; ``component_id`` is the smallest ``doc_id`` of its group.
+
+    Null and blank texts share the fingerprint 0 and are one group. Repeated rows are returned as
+    often as they occur. A row without ``doc_id`` belongs to its group but never names it.
+    """
+    return _grouped(docs, shingle_words, radius).select("doc_id", "fp", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """One document of each group: the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one is kept. Rows without ``doc_id`` are left out, since nothing
-    tells them apart.
+    Different texts that share a ``doc_id`` are documents of their own. A row without ``doc_id`` is kept
+    if its group has no other.
     """
-    keep = near_duplicates(docs, shingle_words, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    keep = _grouped(docs, shingle_words, radius).groupBy("component").agg(first.alias("first"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _row_key().alias("key"))
+    return keyed.join(keep.select("first.key"), "key").dropDuplicates(["key", "doc_id"]).select("row.*")

@@ -73,6 +73,13 @@ def test_fingerprints_and_groups(docs, by_id):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*group.values()})
 
 
+def test_one_document_of_each_group_with_odd_ids(spark):
+    one, two, three = ("a b c d e f", "g h i j k l m", "n o p q r s t u")
+    rows = spark.createDataFrame([(1, one), (1, two), (None, three), (None, three), (None, one), (2, two)], "doc_id long, text string")
+    assert {tuple(r) for r in simhash.without_near_duplicates(rows).collect()} == {(1, one), (1, two), (None, three)}
+    assert simhash.without_near_duplicates(rows).count() == 3
+
+
 def test_groups_within_a_wider_radius(spark):
     words = [f"word{n}" for n in range(120)]
     base = " ".join(words)
