@@ -19,3 +19,8 @@ def report_year(date: str = "transaction_date") -> Column:
 def dedupe_description(description: str = "description") -> Column:
     """Description as used by the duplicate key: NULL counts as the empty string."""
     return F.coalesce(F.col(description), F.lit(""))
+
+
+def payee(description: str = "description") -> Column:
+    """Who a payment went to or came from: the upper-cased description without digits and outer blanks."""
+    return F.trim(F.translate(F.upper(F.col(description)), "0123456789", ""))

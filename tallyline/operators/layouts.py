@@ -9,8 +9,8 @@ One normalizer serves all layouts: every per-layout choice becomes a CASE over t
 
 Reading a record happens in steps, and the first failing step is the record's ``reason``:
 the date; then the amounts (and, in flag layouts, the flag); the description comes after them,
-except in the layouts that read it before the amounts. Split-column records without money effect
-skip the description. Reasons: ``missing_column`` (header lacks the column or the record is too
+except in the layouts that read it before the amounts. Records without money effect are skipped once
+their amounts are known, so only a description that is read after them may be missing. Reasons: ``missing_column`` (header lacks the column or the record is too
 short), ``bad_date``, ``bad_amount`` and ``amount_overflow`` (more than ten integer digits).
 """
 
@@ -157,7 +157,7 @@ def interpret(cells: DataFrame) -> DataFrame:
     df = with_cents(df, "signed_value", "amount")
 
     effect = F.col("has_effect")
-    desc_missing = effect & F.col("description_text").isNull()
+    desc_missing = F.col("description_text").isNull()
     desc_first = F.col("description_first")
     reason = (
         F.when(F.col("date_text").isNull(), F.lit(MISSING_COLUMN))
@@ -166,11 +166,11 @@ def interpret(cells: DataFrame) -> DataFrame:
         .when(F.col("_amounts_missing"), F.lit(MISSING_COLUMN))
         .when(F.col("_amounts_bad"), F.lit(BAD_AMOUNT))
         .when(is_flag & F.col("flag_text").isNull(), F.lit(MISSING_COLUMN))
-        .when(~desc_first & desc_missing, F.lit(MISSING_COLUMN))
+        .when(~desc_first & effect & desc_missing, F.lit(MISSING_COLUMN))
         .when(effect & F.col("amount").isNull(), F.lit(AMOUNT_OVERFLOW))
     )
     return df.withColumn("reason", reason).drop(
-        "_single", "_debit_raw", "_credit_raw", "_debit", "_credit", "_amounts_missing", "_amounts_bad"
+        "_single", "_debit_raw", "_credit_raw", "_debit", "_credit", "_amounts_missing", "_amounts_bad", "cells"
     )
 
 

@@ -16,28 +16,34 @@ from pyspark.sql import functions as F
 from tallyline.functions.amounts import parse_amount
 from tallyline.functions.text import is_blank
 from tallyline.operators import (
+    charges,
     checks,
     coverage,
     duplicates,
     households,
     layouts,
+    merchants,
     pending,
     phrases,
+    recurring,
+    signs,
     sketches,
     suggest,
     tagging,
     transfers,
 )
-from tallyline.plans import imports, reports
+from tallyline.plans import imports, recovery, reports
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
-from tallyline.session import checkpoint_root, folder_token, fresh_dir, output_dir
+from tallyline.session import checkpoint_root, folder_token, fresh_dir, output_dir, stage_tables
 from tallyline.sinks import csv_export, staging
 from tallyline.streaming import downloads as stream_downloads
+from tallyline.streaming import payments as stream_payments
 from tallyline.streaming import reports as stream_reports
 from tallyline.streaming.downloads import DownloadStream
 from tallyline.streaming.releases import INPUTS, RunReleases, start_releases
 from tallyline.sources import downloads as D
+from tallyline.sources import folders
 from tallyline.sources import tables as T
 
 
@@ -107,6 +113,30 @@ def propose_tag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases.propose_rules(T.ledger_entries(spark, tables_dir), T.tag_rules(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- payments and charges
+
+
+def find_recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions, bills and regular income, with the day by which the next payment is due."""
+    return recurring.recurring_payments(T.ledger_entries(spark, tables_dir))
+
+
+def find_double_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges that repeat an earlier one within days."""
+    return charges.double_charges(T.ledger_entries(spark, tables_dir))
+
+
+def find_unusual_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges far above what the account usually pays under the same label."""
+    return charges.unusual_charges(T.ledger_entries(spark, tables_dir))
+
+
+def group_merchant_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every description with the merchant it names, whatever the spelling."""
+    checkpoint_root(spark)
+    return merchants.merchant_names(T.ledger_entries(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -222,9 +252,9 @@ def route_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bad_download_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data records that would abort a load, with the reason; written as a quarantine table."""
-    bad = _batch(spark, tables_dir).bad_records
     path = _new_output(spark, tables_dir, "bad_download_records")
-    bad.write.parquet(path)
+    with stage_tables(spark):
+        _batch(spark, tables_dir).bad_records.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -246,8 +276,11 @@ def missing_download_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs that must be rejected whole, with counts of their fatal problems."""
-    return _batch(spark, tables_dir).rejected_runs
+    """Runs that must be rejected whole, with counts of their fatal problems; written as a quarantine table."""
+    path = _new_output(spark, tables_dir, "rejected_loads")
+    with stage_tables(spark):
+        _batch(spark, tables_dir).rejected_runs.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,8 +289,9 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical transaction rows of every accepted run."""
-    return _batch(spark, tables_dir).rows.drop("loaded_at")
+    """Canonical transaction rows of every accepted run; also writes warnings, quarantine and exports."""
+    with stage_tables(spark):
+        return imports.normalize_downloads(_batch(spark, tables_dir), _new_output(spark, tables_dir, "normalized"))
 
 
 def normalize_split_memo(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +348,10 @@ def _load(spark: SparkSession, tables_dir: str) -> LedgerLoad:
 
 def _applied(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     root, _, version = _new_output(spark, tables_dir, "ledger").rpartition("/")
-    return apply_load(_load(spark, tables_dir), root, version)
+    load = _load(spark, tables_dir)
+    with stage_tables(spark):
+        staging.refresh_stage(*imports.latest_run(load.batch), f"{root}/stage/{version}")
+        return apply_load(load, root, version)
 
 
 def new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,8 +373,37 @@ def assign_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole import in one call; returns what each run held and added."""
-    root, _, version = _new_output(spark, tables_dir, "imports").rpartition("/")
-    return imports.import_downloads(_load(spark, tables_dir), f"{root}/{version}", version)
+    root = _new_output(spark, tables_dir, "imports")
+    with stage_tables(spark):
+        return imports.import_downloads(_load(spark, tables_dir), root, root.rpartition("/")[2])
+
+
+def import_download_folder(spark: SparkSession, folder: str, manifest: str, tables_dir: str) -> DataFrame:
+    """Import the CSV files below ``folder`` that the file ``manifest`` lists, into the ledger of ``tables_dir``.
+
+    Does all that :func:`import_downloads` does, and returns the normalized rows of every accepted run.
+    """
+    root = _new_output(spark, folder, "imports")
+    with stage_tables(spark):
+        listed = folders.folder_manifest(spark, manifest)
+        batch = DownloadBatch(listed.drop("file_name"), folders.folder_lines(spark, folder, listed))
+        stored = T.ledger_entries(spark, tables_dir), T.ledger_accounts(spark, tables_dir), T.tag_rules(spark, tables_dir)
+        imports.import_downloads(LedgerLoad(batch, *stored), root, root.rpartition("/")[2])
+        return batch.rows.drop("loaded_at")
+
+
+def recover_rejected_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the sound files of rejected runs on top of all accepted ones; one row per file of such a run."""
+    root, load = _new_output(spark, tables_dir, "recovered"), _load(spark, tables_dir)
+    with stage_tables(spark):
+        ledger = apply_load(load, f"{root}/ledger", "loaded")
+        return recovery.recover(load.batch, *ledger, load.rules, root)
+
+
+def find_inverted_signs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose downloads carry the opposite sign of the stored ledger."""
+    load = _load(spark, tables_dir)
+    return signs.inverted_signs(load.batch.rows, load.entries_in_range, load.batch.manifest)
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,21 +474,23 @@ def retag_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_accounts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV export of each accepted run's accounts, read back as written."""
-    batch = _batch(spark, tables_dir)
-    accounts = batch.accepted_accounts.select("load_id", *csv_export.ACCOUNT_EXPORT_COLUMNS)
-    return csv_export.export_accounts(accounts, _new_output(spark, tables_dir, "exports/accounts"))
+    with stage_tables(spark):
+        accounts = _batch(spark, tables_dir).accepted_accounts.select("load_id", *csv_export.ACCOUNT_EXPORT_COLUMNS)
+        return csv_export.export_accounts(accounts, _new_output(spark, tables_dir, "exports/accounts"))
 
 
 def export_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV export of each accepted run's normalized transactions, read back as text."""
     path = _new_output(spark, tables_dir, "exports/transactions")
-    return csv_export.export_transactions(_batch(spark, tables_dir).rows, path)
+    with stage_tables(spark):
+        return csv_export.export_transactions(_batch(spark, tables_dir).rows, path)
 
 
 def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stage tables with the most recent accepted run; return the stage transactions."""
-    accounts, rows = imports.latest_run(_batch(spark, tables_dir))
-    return staging.refresh_stage(accounts, rows, _new_output(spark, tables_dir, "stage_tables"))[1]
+    with stage_tables(spark):
+        accounts, rows = imports.latest_run(_batch(spark, tables_dir))
+        return staging.refresh_stage(accounts, rows, _new_output(spark, tables_dir, "stage_tables"))[1]
 
 
 # ---------------------------------------------------------------- streams
@@ -450,6 +518,14 @@ def stream_report_top_totals_changes(spark: SparkSession, tables_dir: str) -> Da
     return stream_reports.latest_changes(_report_changes(spark, tables_dir, "report_top_totals_changes"))
 
 
+def stream_missed_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert while entries stream in when a regular payment fails to arrive; return the alerts that stand."""
+    root = f"{output_dir(spark, 'streams/missed_payments')}/{folder_token(tables_dir)}"
+    alerts = stream_payments.PaymentAlerts(spark, root)
+    alerts.start(f"{tables_dir.rstrip('/')}/ledger_entries.parquet").awaitTermination()
+    return alerts.standing()
+
+
 def stream_release_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release each load run once all its announced files and lines have arrived; hold back the rest."""
     base = tables_dir.rstrip("/")

@@ -57,17 +57,17 @@ class LedgerLoad:
         r = self.rows.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")).first()
         return (r.lo, r.hi)
 
+    @property
+    def entries_in_range(self) -> DataFrame:
+        """Stored rows within the batch's date range; the filter reaches the scan."""
+        lo, hi = self.date_range
+        return self.entries.where(F.col("transaction_date").between(F.lit(lo), F.lit(hi)) if lo else F.lit(False))
+
     @cached_property
     def stored_keys(self) -> DataFrame:
         """Stored rows' dedupe keys within the batch's date range, with their copy count."""
-        lo, hi = self.date_range
-        stored = self.entries
-        if lo is not None:
-            stored = stored.where(F.col("transaction_date").between(F.lit(lo), F.lit(hi)))
-        else:
-            stored = stored.where(F.lit(False))
         return (
-            stored.withColumn("dedupe_description", dedupe_description())
+            self.entries_in_range.withColumn("dedupe_description", dedupe_description())
             .groupBy(*KEY)
             .agg(F.count(F.lit(1)).alias("stored_copies"))
         )

@@ -143,6 +143,23 @@ class DownloadBatch:
         """Canonical rows of accepted runs: the normalized batch (with the run's ``loaded_at``)."""
         return self.only_accepted(self.rows_all_runs)
 
+    def store_rows(self, path: str) -> DataFrame:
+        """Write the normalized batch to ``path``; later steps read it from there."""
+        self.rows.write.parquet(path)
+        self.rows = self.rows.sparkSession.read.parquet(path)
+        return self.rows
+
+    def of_files(self, files: DataFrame) -> DownloadBatch:
+        """The part of this batch that some of its delivered files make up; they are not scanned again."""
+
+        def part(table: DataFrame) -> DataFrame:
+            return table.join(files.select("source_file"), "source_file", "left_semi")
+
+        batch = DownloadBatch(part(self.manifest), part(self.lines))
+        batch.records, batch.headers, batch.interpreted = part(self.records), part(self.headers), part(self.interpreted)
+        batch.file_stats, batch.delivered = part(self.file_stats), part(self.delivered)
+        return batch
+
     @cached_property
     def batch_accounts(self) -> DataFrame:
         """One account row per delivered file (all runs), manifest values unchanged."""

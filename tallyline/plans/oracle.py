@@ -199,7 +199,67 @@ FROM (
   FROM download_files) WHERE c IS NOT NULL
 """
 
+_PAYEE = "trim(regexp_replace(upper(description), '[0-9]', '', 'g'), ' ')"
+
+FIND_DOUBLE_CHARGES = f"""
+WITH charges AS (
+  SELECT transaction_id AS id, account_id, transaction_date AS day, amount, {_PAYEE} AS payee
+  FROM ledger_entries WHERE amount < 0)
+SELECT b.id AS transaction_id, b.account_id, b.day AS transaction_date, b.amount,
+       FIRST(a.id ORDER BY a.day DESC, a.id) AS earlier_transaction_id,
+       MIN(b.day - a.day) AS days_apart,
+       COUNT(*) AS n_earlier
+FROM charges b JOIN charges a
+  ON a.account_id = b.account_id AND a.amount = b.amount AND a.payee = b.payee AND a.payee <> ''
+ AND a.day >= b.day - 5 AND (a.day < b.day OR a.day = b.day AND a.id < b.id)
+GROUP BY ALL
+"""
+
+FIND_UNUSUAL_CHARGES = """
+WITH charges AS (
+  SELECT transaction_id, account_id, transaction_date, COALESCE(merchant_tag, description) AS label, amount
+  FROM ledger_entries WHERE amount < 0)
+SELECT b.transaction_id, b.account_id, b.transaction_date, b.label, b.amount,
+       QUANTILE_DISC(-a.amount, 0.5) AS typical_amount, COUNT(*) AS n_earlier
+FROM charges b JOIN charges a
+  ON a.account_id = b.account_id AND a.label = b.label
+ AND a.transaction_date BETWEEN b.transaction_date - 90 AND b.transaction_date - 1
+GROUP BY ALL
+HAVING COUNT(*) >= 5 AND -b.amount > 3 * QUANTILE_DISC(-a.amount, 0.5)
+"""
+
+FIND_RECURRING_PAYMENTS = f"""
+WITH days AS (
+  SELECT account_id, {_PAYEE} AS payee, IF(amount > 0, 'in', 'out') AS direction, transaction_date AS day,
+         SUM(amount) AS total
+  FROM ledger_entries WHERE amount <> 0 AND {_PAYEE} <> '' GROUP BY ALL),
+steps AS (
+  SELECT *, LAG(day) OVER w AS start,
+         CASE WHEN day - LAG(day) OVER w BETWEEN 6 AND 8 THEN 'week'
+              WHEN day - LAG(day) OVER w BETWEEN 13 AND 15 THEN 'two weeks'
+              WHEN day - LAG(day) OVER w BETWEEN 25 AND 34 THEN 'month'
+              WHEN day - LAG(day) OVER w BETWEEN 358 AND 373 THEN 'year' END AS period
+  FROM days WINDOW w AS (PARTITION BY account_id, payee, direction ORDER BY day)),
+runs AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, payee, direction ORDER BY day)
+          - ROW_NUMBER() OVER (PARTITION BY account_id, payee, direction, period ORDER BY day) AS run
+  FROM steps),
+series AS (
+  SELECT account_id, payee, direction, period, MIN(start) AS first_date, MAX(day) AS last_date
+  FROM runs WHERE period IS NOT NULL GROUP BY account_id, payee, direction, period, run HAVING COUNT(*) >= 2)
+SELECT s.account_id, s.payee, s.direction, s.period, s.first_date, s.last_date, COUNT(*) AS n_payments,
+       CAST(SUM(d.total) AS DECIMAL(22,2)) AS total,
+       s.last_date + CASE s.period WHEN 'week' THEN 8 WHEN 'two weeks' THEN 15 WHEN 'month' THEN 34 ELSE 373 END AS due_by
+FROM series s JOIN days d
+  ON d.account_id = s.account_id AND d.payee = s.payee AND d.direction = s.direction
+ AND d.day BETWEEN s.first_date AND s.last_date
+GROUP BY ALL
+"""
+
 ORACLE_SQL = {
+    "find_double_charges": FIND_DOUBLE_CHARGES,
+    "find_unusual_charges": FIND_UNUSUAL_CHARGES,
+    "find_recurring_payments": FIND_RECURRING_PAYMENTS,
     "check_unique_keys": CHECK_UNIQUE_KEYS,
     "check_not_null": CHECK_NOT_NULL,
     "report_top_totals": REPORT_TOP_TOTALS,

@@ -9,10 +9,12 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,10 +75,40 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Used for expensive intermediate results that several steps read: it cuts the lineage, so a lost
     executor does not recompute the whole upstream plan, and it gives the optimizer a plain scan with
     known sizes. Every call writes a table of its own, so no result can come from older input.
+
+    The table is removed by :func:`stage_tables`, :func:`remove_stage_tables`, or when the application ends.
     """
-    path = fresh_dir(df.sparkSession, f"stage/{name}")
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"stage/{name}")
+    _staged.append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    fs, hpath = _fs(spark, path)
+    fs.deleteOnExit(hpath)
+    return spark.read.parquet(path)
+
+
+# Folders written by ``materialize`` in this process and not removed yet.
+_staged: list[str] = []
+
+
+def remove_stage_tables(spark: SparkSession, kept: int = 0) -> None:
+    """Remove the tables that ``materialize`` wrote here, but for the first ``kept`` of them.
+
+    Results that still read them must have been used or written before.
+    """
+    while len(_staged) > kept:
+        fs, hpath = _fs(spark, _staged.pop())
+        fs.delete(hpath, True)
+
+
+@contextlib.contextmanager
+def stage_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the stage tables written inside the block, whose results must be stored by its end."""
+    before = len(_staged)
+    try:
+        yield
+    finally:
+        remove_stage_tables(spark, before)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,6 +117,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def file_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, without scheme and host."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath()
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (overwriting), e.g. to commit a written table version."""
     fs, hpath = _fs(spark, path)
@@ -117,8 +155,11 @@ __all__ = [
     "checkpoint_root",
     "output_dir",
     "fresh_dir",
+    "file_path",
     "path_exists",
     "materialize",
+    "remove_stage_tables",
+    "stage_tables",
     "spread",
     "write_marker",
     "read_marker",

@@ -59,17 +59,8 @@ _UNQUOTE = r'(?s)^"(' + _QUOTED + r')"(.*)\z'
 
 _BOM = "﻿"
 
-MANIFEST_COLUMNS = [
-    "source_file",
-    "load_id",
-    "loaded_at",
-    "account_id",
-    "institution",
-    "account_name",
-    "account_type",
-    "skip_before_header",
-    "layout",
-]
+# What the steps after the scan need to know about a record's file.
+FILE_COLUMNS = ["source_file", "load_id", "loaded_at", "account_id", "account_type", "skip_before_header", "layout"]
 
 
 def _cell_value(raw: Column) -> Column:
@@ -87,8 +78,8 @@ def record_cells(record: Column) -> Column:
 
 
 def delivered_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of listed files with their manifest columns (files without lines give nothing)."""
-    m = manifest.select(*MANIFEST_COLUMNS)
+    """Lines of listed files with ``FILE_COLUMNS`` (files without lines give nothing)."""
+    m = manifest.select(*FILE_COLUMNS)
     text = F.when(
         (F.col("line_no") == 1) & F.col("line").startswith(_BOM), F.expr("substring(line, 2)")
     ).otherwise(F.col("line"))
@@ -147,9 +138,9 @@ def scan_records(
     chunk_lines: int = CHUNK_LINES,
     stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Every CSV record of every delivered file, with the file's manifest columns.
+    """Every CSV record of every delivered file, with ``FILE_COLUMNS`` of its manifest row.
 
-    Columns: the manifest columns, ``record_no`` (0-based within the file) and ``cells``.
+    Columns: ``FILE_COLUMNS``, ``record_no`` (0-based within the file) and ``cells``.
 
     Lines are hash-partitioned by (file, chunk of lines). Two prefix passes, each a window
     inside the chunk plus a window over the small per-chunk summary, give every line its start
@@ -216,7 +207,7 @@ def scan_records(
         return F.when(F.col("S"), F.col(name + "1")).otherwise(F.col(name + "0"))
 
     states = local.join(chunks, keys, "inner").select(
-        *MANIFEST_COLUMNS,
+        *FILE_COLUMNS,
         "line_no",
         "line",
         pick("s").alias("start_open"),
@@ -226,13 +217,13 @@ def scan_records(
     )
 
     simple = states.where(~F.col("start_open") & ~F.col("end_open")).select(
-        *MANIFEST_COLUMNS,
+        *FILE_COLUMNS,
         "base",
         F.posexplode(_records_in(F.col("line"), F.lit(False), F.lit(False))).alias("pos", "record"),
     )
     spanning = (
         states.where(F.col("start_open") | F.col("end_open"))
-        .groupBy(*MANIFEST_COLUMNS, "piece")
+        .groupBy(*FILE_COLUMNS, "piece")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line", "end_open", "base"))).alias("parts"))
     )
     last_open = F.element_at(F.col("parts"), -1).getField("end_open")
@@ -242,12 +233,12 @@ def scan_records(
         F.lit("\n"),
     )
     spanning = spanning.select(
-        *MANIFEST_COLUMNS,
+        *FILE_COLUMNS,
         F.element_at(F.col("parts"), 1).getField("base").alias("base"),
         F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), 1)).alias("pos", "record"),
     )
     return simple.unionByName(spanning).select(
-        *MANIFEST_COLUMNS,
+        *FILE_COLUMNS,
         (F.col("base") + F.col("pos")).cast("int").alias("record_no"),
         record_cells(F.col("record")).alias("cells"),
     )
@@ -301,7 +292,7 @@ def data_records(records: DataFrame) -> DataFrame:
 
 def file_stats(records: DataFrame) -> DataFrame:
     """Per delivered file: number of records and whether a header record exists."""
-    return records.groupBy(*MANIFEST_COLUMNS).agg(F.count(F.lit(1)).alias("n_records")).withColumn(
+    return records.groupBy(*FILE_COLUMNS).agg(F.count(F.lit(1)).alias("n_records")).withColumn(
         "has_header", F.col("n_records") > F.col("skip_before_header")
     )
 

@@ -14,6 +14,9 @@ replaces its row of a year and label by each change shows the current report.
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,18 @@ def as_stream_path(path: str) -> str:
     return path
 
 
+@contextlib.contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside the block keep their state in RocksDB, so it may outgrow the memory."""
+    key, store = "spark.sql.streaming.stateStore.providerClass", "RocksDBStateStoreProvider"
+    before = spark.conf.get(key)
+    spark.conf.set(key, f"org.apache.spark.sql.execution.streaming.state.{store}")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_report_stream(
     spark: SparkSession,
     entries_path: str,
@@ -59,7 +74,8 @@ def start_report_stream(
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def report_rows(totals: DataFrame) -> DataFrame:

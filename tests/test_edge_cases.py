@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.plans import recovery
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
 from tallyline.schemas import DOWNLOAD_FILES, DOWNLOAD_LINES, LEDGER_ACCOUNTS, LEDGER_ENTRIES, TAG_RULES
@@ -156,3 +157,41 @@ def test_export_keeps_padding_commas_quotes_and_line_breaks(spark, scratch):
     assert {r.amount for r in back.collect()} == {"-4.50"}
     raw = b"".join(p.read_bytes() for p in __import__("pathlib").Path(f"{scratch}/export").rglob("*.csv"))
     assert raw.startswith(b"account_id,transaction_date,amount,transaction_type,description\r\n")
+
+
+def test_a_card_record_needs_its_description_even_without_money(spark):
+    files = [
+        ("card.csv", 1, T1, 1, "Card", 0, "L7", ["Date,Debit,Credit", "1/2/2025,0,"]),
+        ("memo.csv", 2, T1, 1, "Acct", 0, "L1", ["Date,Amount Debit,Amount Credit", "1/2/2025,0,"]),
+    ]
+    batch = _batch(spark, files)
+    assert [tuple(r) for r in batch.bad_records.collect()] == [("card.csv", 1, 1, "missing_column")]
+    assert [r.load_id for r in batch.rejected_runs.collect()] == [1]
+
+
+def test_sound_files_of_rejected_runs_are_recovered(spark, scratch):
+    row = "1/2/2025,-4.50,Cafe"
+    files = [
+        ("good.csv", 1, T1, 1, "Acct", 0, "L3", [HEADER, row, row]),
+        ("bad.csv", 1, T1, 2, "Acct", 0, "L3", [HEADER, row, "1/99/2025,1,Cafe"]),
+        ("other.csv", 1, T1, 5, "Acct", 0, None, ["anything"]),
+        ("later.csv", 2, T2, 1, "Acct", 0, "L3", [HEADER, row, "1/3/2025,-1,Cafe"]),
+        ("new.csv", 2, T2, 3, "Acct", 0, "L3", [HEADER, row]),
+        ("twice.csv", 2, T2, 4, "Acct", 0, "L3", [HEADER, row]),
+        ("again.csv", 2, T2, 4, "Acct", 0, "L3", [HEADER, row]),
+        ("short.csv", 2, T2, 6, "Acct", 3, "L3", [HEADER]),
+        ("loaded.csv", 3, T2, 1, "Acct", 0, "L3", [HEADER, "1/3/2025,-1,Cafe"]),
+    ]
+    batch = _batch(spark, files)
+    load = LedgerLoad(batch, *_ledger(spark, []), _rules(spark))
+    ledger = apply_load(load, f"{scratch}/ledger", "1")
+    recover = lambda entries, accounts, name: {
+        r.source_file: tuple(r)[3:] for r in recovery.recover(batch, entries, accounts, _rules(spark), f"{scratch}/{name}").collect()
+    }
+    faulty = dict.fromkeys(["bad.csv", "twice.csv", "again.csv", "short.csv"], (False, 0, 0))
+    sound = {"good.csv": (True, 2, 2), "other.csv": (True, 0, 0), "later.csv": (True, 2, 0), "new.csv": (True, 1, 1)}
+    assert recover(*ledger, "first") == {**faulty, **sound}
+    after = [spark.read.parquet(f"{scratch}/first/ledger/version=recovered/{t}") for t in ("transactions", "accounts")]
+    assert after[0].count() == 4 and {r.account_id for r in after[1].collect()} == {1, 3, 5}
+    assert spark.read.parquet(f"{scratch}/first/quarantine/files").count() == 4
+    assert not any(added for _, _, added in recover(*after, "second").values())
