@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import decontaminate, language, mixing, quality, repeats, sharding, simhash, token_store
+from tallyline.llm import (
+    byte_pairs,
+    decontaminate,
+    language,
+    merkle,
+    mixing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    token_store,
+)
 from tallyline.llm.tokens import tokenizer_file
 from tallyline.session import fresh_dir
 
@@ -89,3 +100,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts, labels = language.labelled_sample(docs.where(~held_out))
     model = language.train(texts, labels) if texts else None
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by a multilingual rank file and decoded again, as digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    return byte_pairs.digests(byte_pairs.decode(byte_pairs.encode(documents(spark, tables_dir), ranks), ranks))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof of membership, tried on a third of the documents with a changed text."""
+    text = F.col("text")
+    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf, changed = (merkle.row_hash(*map(F.col, ("doc_id", "source", "lang", "n_chars")), t) for t in (text, lowered))
+    leaves = documents(spark, tables_dir).select(
+        "doc_id", F.col("lang").alias("group"), leaf.alias("leaf"), F.when(tampered, changed).alias("claimed")
+    )
+    proofs = merkle.prove(leaves).withColumn("folded_root", merkle.fold(F.coalesce("claimed", "leaf"), F.col("steps")))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.steps_hash(F.col("steps")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
