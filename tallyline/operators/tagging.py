@@ -6,7 +6,7 @@ matches the whole upper-cased description and its sign condition holds: ``any``
 with the smallest priority sets the tag; no match (or a NULL description) gives NULL.
 
 The rule table is configuration: it is small and does not grow with the ledger, so it is read
-once on the driver (with a hard bound) and compiled into one CASE expression that every
+once on the driver and compiled into one CASE expression that every
 executor evaluates inside whole-stage code generation. Catalyst turns '%x%', 'x%' and '%x'
 patterns into plain substring tests.
 """
@@ -200,19 +200,25 @@ def tag_changes(entries: DataFrame, rules: DataFrame) -> DataFrame:
 def untagged_descriptions(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Descriptions no current rule tags, with frequency, money and date range.
 
-    One aggregation per description counts only its untagged rows; descriptions without any
-    are dropped after the aggregation, so the rule chain runs once per row.
+    A rule sees only the text and the sign of an entry, so entries are summed by these first and the
+    rule chain runs once for each description and sign. The sign stands in for the amount there.
     """
-    compiled = load_rules(rules)
+    by_sign = entries.groupBy("description", F.signum("amount").alias("amount")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("total"),
+        F.min("transaction_date").alias("first"),
+        F.max("transaction_date").alias("last"),
+    )
+    # A filter on the tag would run the rule chain twice; it is counted instead.
     untagged = F.col("_tag").isNull()
     return (
-        apply_tags(spread(entries.select("description", "amount", "transaction_date")), compiled, "_tag")
+        apply_tags(by_sign, load_rules(rules), "_tag")
         .groupBy("description")
         .agg(
-            F.count(F.when(untagged, True)).alias("count_transactions"),
-            F.sum(F.when(untagged, F.col("amount"))).cast("decimal(22,2)").alias("total_amount"),
-            F.min(F.when(untagged, F.col("transaction_date"))).alias("first_date"),
-            F.max(F.when(untagged, F.col("transaction_date"))).alias("last_date"),
+            F.coalesce(F.sum(F.when(untagged, F.col("n"))), F.lit(0)).alias("count_transactions"),
+            F.sum(F.when(untagged, F.col("total"))).cast("decimal(22,2)").alias("total_amount"),
+            F.min(F.when(untagged, F.col("first"))).alias("first_date"),
+            F.max(F.when(untagged, F.col("last"))).alias("last_date"),
         )
         .where(F.col("count_transactions") > 0)
     )

@@ -38,8 +38,12 @@ def run_order() -> F.Column:
 class LedgerLoad:
     """The derived tables of applying a download batch to a stored ledger."""
 
-    def __init__(self, batch: DownloadBatch, entries: DataFrame, accounts: DataFrame, rules: DataFrame):
+    def __init__(
+        self, batch: DownloadBatch, entries: DataFrame, accounts: DataFrame, rules: DataFrame, known: DataFrame | None = None
+    ):
+        """``known``: a ledger that was loaded before from ``entries``, whose transactions keep their ids."""
         self.batch = batch
+        self.known = known
         self.entries = entries
         self.accounts = accounts
         self.rules = rules
@@ -85,7 +89,8 @@ class LedgerLoad:
 
     @cached_property
     def max_stored_id(self) -> int:
-        r = self.entries.agg(F.max("transaction_id").alias("m")).first()
+        # A ledger loaded before holds all stored rows, too.
+        r = (self.known or self.entries).agg(F.max("transaction_id").alias("m")).first()
         return int(r.m) if r.m is not None else 0
 
     def with_new_ids(self, rows: DataFrame, name: str) -> DataFrame:
@@ -99,8 +104,19 @@ class LedgerLoad:
 
     @cached_property
     def added_with_ids(self) -> DataFrame:
-        """Added rows with fresh ids above every stored id."""
-        return self.with_new_ids(self.added, "added_transactions")
+        """Added rows with fresh ids above every stored id, or with the ids they are known by."""
+        added = self.with_new_ids(self.added, "added_transactions")
+        if self.known is None:
+            return added
+        # Equal rows are told apart by their order, so each known id is used once.
+        copy = F.row_number().over(Window.partitionBy(*KEY).orderBy("transaction_id"))
+        known = self.known.join(self.entries.select("transaction_id"), "transaction_id", "left_anti")
+        known = known.withColumn("dedupe_description", dedupe_description()).withColumn("copy", copy)
+        known = known.select(*KEY, "copy", F.col("transaction_id").alias("known_id"))
+        matched = added.withColumn("copy", copy).join(known, [*KEY, "copy"], "left")
+        return materialize(
+            matched.withColumn("transaction_id", F.coalesce("known_id", "transaction_id")).select(added.columns), "known_transactions"
+        )
 
     @cached_property
     def compiled_rules(self) -> list[tagging.Rule]:

@@ -10,6 +10,10 @@ newer than it, and every run is complete when the available input has been read
 Complete runs are released strictly in ``(loaded_at, load_id)`` order, so a run never
 overtakes an older one that is still open. Released runs are validated like batch loads;
 rejected runs are written to a quarantine table and contribute nothing.
+
+Every release notes how many files and lines the run had. When more of it arrives later, the counts
+differ and the run is processed again as a whole. Its new rows replace the earlier ones, and the ledger is
+loaded again from the version before that run. So no line is lost, however late it comes.
 """
 
 from __future__ import annotations
@@ -27,6 +31,9 @@ from tallyline.session import path_exists, read_marker, write_marker
 from tallyline.streaming.reports import as_stream_path
 
 
+RUNS = "load_id bigint, loaded_at timestamp, files bigint, lines bigint"
+
+
 class DownloadStream:
     """Bronze ingestion of the two download inputs and release of complete runs."""
 
@@ -42,6 +49,9 @@ class DownloadStream:
 
         def append(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+            if name == "download_lines":
+                counts = self.spark.read.parquet(f"{target}/batch={batch_id}").groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+                counts.write.mode("overwrite").parquet(f"{self.root}/bronze/line_counts/batch={batch_id}")
 
         writer = (
             self.spark.readStream.schema(schema)
@@ -76,12 +86,30 @@ class DownloadStream:
     def lines(self) -> DataFrame:
         return self._bronze("download_lines", schemas.DOWNLOAD_LINES)
 
-    def released_runs(self) -> DataFrame:
-        """``load_id, loaded_at`` of the runs of all committed steps."""
-        paths = [f"{self.root}/released/step={k}" for k in range(self.steps())]
+    def of_steps(self, name: str, schema: str) -> DataFrame:
+        """Table ``name`` of all committed steps, with the ``step`` that wrote each row."""
+        paths = [f"{self.root}/{name}/step={k}" for k in range(self.steps())]
         if not paths:
-            return self.spark.createDataFrame([], "load_id bigint, loaded_at timestamp")
-        return self.spark.read.parquet(*paths)
+            return self.spark.createDataFrame([], f"{schema}, step int")
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
+
+    def released_runs(self) -> DataFrame:
+        """The last release of every run: ``load_id, loaded_at, files, lines, step``."""
+        last = F.max_by(F.struct("loaded_at", "files", "lines", "step"), "step").alias("last")
+        return self.of_steps("released", RUNS).groupBy("load_id").agg(last).select("load_id", "last.*")
+
+    def arrived_runs(self) -> DataFrame:
+        """Every run of the manifest with the files and lines that have arrived: ``RUNS``."""
+        lines = self._bronze("line_counts", "source_file string, n bigint").groupBy("source_file").agg(F.sum("n").alias("n"))
+        return (
+            self.manifest.join(lines, "source_file", "left")
+            .groupBy("load_id")
+            .agg(
+                F.min("loaded_at").alias("loaded_at"),
+                F.count(F.lit(1)).alias("files"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+            )
+        )
 
     def steps(self) -> int:
         """Number of committed steps. Folders of a step without its marker are leftovers of a stop."""
@@ -91,9 +119,9 @@ class DownloadStream:
         return step
 
     def next_runs(self, end_of_input: bool) -> DataFrame:
-        """Complete runs not yet released, older than every run that is still open."""
-        runs = self.manifest.groupBy("load_id").agg(F.min("loaded_at").alias("loaded_at"))
-        pending = runs.join(self.released_runs().select("load_id"), "load_id", "left_anti")
+        """Complete runs not released with all that has arrived, older than every run that is still open."""
+        runs = self.arrived_runs()
+        pending = runs.join(self.released_runs(), ["load_id", "files", "lines"], "left_anti").select(runs.columns)
         if end_of_input:
             return pending
         newest = runs.agg(F.max("loaded_at").alias("m")).first().m
@@ -104,7 +132,7 @@ class DownloadStream:
         first_open = open_runs.agg(F.min(F.struct("loaded_at", "load_id")).alias("f")).first().f
         done = pending.where(F.col("loaded_at") <= F.lit(cutoff))
         if first_open is not None:
-            done = done.where(F.struct("loaded_at", "load_id") < F.struct(F.lit(first_open[0]), F.lit(first_open[1])))
+            done = done.where(F.struct("loaded_at", "load_id") < F.struct(F.lit(first_open[0]), F.lit(first_open[1]).cast("long")))
         return done
 
     def batch_for(self, runs: DataFrame) -> DownloadBatch:
@@ -113,13 +141,31 @@ class DownloadStream:
         return DownloadBatch(manifest, lines)
 
     def mark_released(self, runs: DataFrame, step: int) -> None:
-        runs.select("load_id", "loaded_at").write.mode("overwrite").parquet(f"{self.root}/released/step={step}")
+        runs.select("load_id", "loaded_at", "files", "lines").write.mode("overwrite").parquet(f"{self.root}/released/step={step}")
+
+    def versions(self) -> list[tuple[int, str]]:
+        """Steps whose runs the newest ledger version holds, oldest first, each with its own version.
+
+        The marker of a step names its version and the step it was loaded on.
+        """
+        found, step = [], self.steps() - 1
+        while step >= 0:
+            version, base = read_marker(self.spark, f"{self.root}/steps/{step}").split()
+            found.append((step, version))
+            step = int(base)
+        return found[::-1]
+
+
+ROWS = (
+    "load_id bigint, source_file string, record_no int, account_id bigint, transaction_date date, "
+    "amount decimal(12,2), transaction_type string, description string"
+)
 
 
 def normalize_stream(stream: DownloadStream, end_of_input: bool = True) -> DataFrame:
     """Release complete runs: append their canonical rows and quarantine rejected runs.
 
-    Returns all canonical rows emitted so far.
+    Returns the canonical rows of the last release of every run.
     """
     spark = stream.spark
     step = stream.steps()
@@ -130,10 +176,8 @@ def normalize_stream(stream: DownloadStream, end_of_input: bool = True) -> DataF
         batch.rejected_runs.write.mode("overwrite").parquet(f"{stream.root}/quarantine/step={step}")
         stream.mark_released(runs, step)
         write_marker(spark, f"{stream.root}/steps/{step}", "normalized")
-    paths = [f"{stream.root}/normalized/step={k}" for k in range(stream.steps())]
-    if not paths:
-        return spark.createDataFrame([], "load_id bigint")
-    return spark.read.parquet(*paths)
+    rows = stream.of_steps("normalized", ROWS)
+    return rows.join(stream.released_runs().select("load_id", "step"), ["load_id", "step"], "left_semi").drop("step")
 
 
 def load_stream(
@@ -145,24 +189,41 @@ def load_stream(
 ) -> tuple[DataFrame, DataFrame]:
     """Release complete runs and load them, in order, into the newest ledger version.
 
+    A run that comes before runs already loaded, or changes one of them, is loaded on the last version that
+    holds only earlier runs, together with all runs since. Transactions loaded before keep their ids.
+
     The step's marker is written last and names the version, so it commits the ledger and the released
     runs together. A stop before it leaves files that no later call reads, and the step is done anew.
     """
     spark = stream.spark
     ledger_root = f"{stream.root}/ledger"
-    step = stream.steps()
-    current_t, current_a = entries, accounts
-    if step > 0:
-        current = read_marker(spark, f"{stream.root}/steps/{step - 1}")
-        current_t = spark.read.parquet(f"{ledger_root}/version={current}/transactions")
-        current_a = spark.read.parquet(f"{ledger_root}/version={current}/accounts")
+
+    def ledger(versions: list[tuple[int, str]]) -> tuple[DataFrame, DataFrame]:
+        if not versions:
+            return entries, accounts
+        return tuple(spark.read.parquet(f"{ledger_root}/version={versions[-1][1]}/{t}") for t in ("transactions", "accounts"))
+
+    versions = stream.versions()
+    current = ledger(versions)
     runs = stream.next_runs(end_of_input)
-    if runs.limit(1).count() == 0:
-        return current_t, current_a
+    first = runs.agg(F.min(F.struct("loaded_at", "load_id")).alias("first")).first().first
+    if first is None:
+        return current
+    later = stream.of_steps("released", RUNS).where(F.struct("loaded_at", "load_id") >= F.struct(F.lit(first[0]), F.lit(first[1]).cast("long")))
+    undone = {r.step for r in later.select("step").distinct().collect()}
+    kept = versions
+    while kept and undone & {step for step, _ in kept}:
+        kept = kept[:-1]
+    again = [step for step, _ in versions[len(kept) :]]
+    loaded = stream.released_runs().where(F.col("step").isin(again)).drop("step")
+    runs = runs.unionByName(loaded.join(runs.select("load_id"), "load_id", "left_anti"))
+
+    step = stream.steps()
     batch = stream.batch_for(runs)
     batch.rejected_runs.write.mode("overwrite").parquet(f"{stream.root}/quarantine/step={step}")
     version = f"{step}-{uuid.uuid4().hex}"
-    txns, accts = apply_load(LedgerLoad(batch, current_t, current_a, rules), ledger_root, version)
+    load = LedgerLoad(batch, *ledger(kept), rules, known=current[0] if again else None)
+    loaded = apply_load(load, ledger_root, version)
     stream.mark_released(runs, step)
-    write_marker(spark, f"{stream.root}/steps/{step}", version)
-    return txns, accts
+    write_marker(spark, f"{stream.root}/steps/{step}", f"{version} {kept[-1][0] if kept else -1}")
+    return loaded

@@ -8,6 +8,7 @@ from tallyline.plans import jobs, reports
 from tallyline.sources import tables as T
 from tallyline.streaming import releases as R
 from tallyline.streaming import reports as S
+from tallyline.streaming.downloads import DownloadStream, load_stream, normalize_stream
 
 
 def _expected(spark, path):
@@ -85,3 +86,33 @@ def test_every_refresh_writes_the_changed_report_rows(spark, scratch):
         written = {tuple(r)[:5] for r in changes.where(F.col("batch") == n).collect()}
         assert written == {r for r in report if r[:2] in labels} and written >= report - before
         before = report
+
+
+def test_late_lines_of_released_runs_are_not_lost(spark, scratch):
+    path = data_dir("sf0.001")
+    files, lines = T.download_files(spark, path), T.download_lines(spark, path)
+    stored = T.ledger_entries(spark, path), T.ledger_accounts(spark, path), T.tag_rules(spark, path)
+    late = F.crc32(F.concat("source_file", F.col("line_no").cast("string")).cast("binary")) % 50 == 0
+    streams = [DownloadStream(spark, f"{scratch}/files", f"{scratch}/lines", f"{scratch}/{name}") for name in ("rows", "ledger")]
+
+    def feed(new_files, new_lines):
+        new_files.write.mode("append").parquet(f"{scratch}/files")
+        new_lines.write.mode("append").parquet(f"{scratch}/lines")
+        for stream in streams:
+            stream.ingest()
+        return normalize_stream(streams[0]), load_stream(streams[1], *stored)[0]
+
+    # First without some lines and without every tenth file in the manifest.
+    listed = F.crc32(F.col("source_file").cast("binary")) % 10 > 0
+    rows, before = feed(files.where(listed), lines.where(~late))
+    assert rows.count() and before.count() > stored[0].count()
+    ids = {tuple(r)[1:6]: r.transaction_id for r in before.collect()}
+    rows, ledger = feed(files.where(~listed), lines.where(late))
+    values = lambda df: sorted(map(repr, df.collect()))
+    assert values(rows) == values(jobs.normalize_downloads(spark, path).select(rows.columns))
+    assert values(ledger.drop("transaction_id")) == values(jobs.load_ledger(spark, path).drop("transaction_id"))
+    after = {r.transaction_id: tuple(r)[1:6] for r in ledger.collect()}
+    assert len(after) == ledger.count()
+    moved = [key for key, number in ids.items() if key in after.values() and after.get(number) != key]
+    assert not moved
+    assert values(load_stream(streams[1], *stored)[0]) == values(ledger)
