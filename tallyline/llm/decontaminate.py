@@ -151,5 +151,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without ``doc_id`` stay."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold a benchmark item, whatever their ``doc_id``."""
+    for block in item_blocks(benchmark):
+        items = tuple(text for _, text in block)
+
+        def clean(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                found = [bool(leaks_in(plain(text), items)) for text in batch.column("text").to_pylist()]
+                yield batch.filter(pa.array([not leak for leak in found]))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs

@@ -37,7 +37,7 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         *quality.MEASUREMENTS,
         "failed",
         base_failed.alias("base_failed"),
-        (~base_failed & quality.passes("prose-3")).alias("kept"),
+        (~base_failed & quality.passes("prose-4")).alias("kept"),
     )
 
 
@@ -50,7 +50,8 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words each document gives to a mix of all sources by their weights."""
-    return mixing.mix(documents(spark, tables_dir), mixing.letter_share()).select(
+    shares = mixing.shares(documents(spark, tables_dir), mixing.letter_share())
+    return shares.withColumn("row", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))).select(
         "doc_id",
         "size",
         "source_size",

@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 LETTER_RUNS = "split(lower({}), '[^\\\\p{{L}}\\\\p{{M}}]+')"
 MIN_TOXIC_DOCS = 3  # toxic documents that must hold a word before it counts as toxic
 TOXIC_TO_CLEAN = 10  # and how many of them there must be for each clean document that holds it
-MAX_TOXIC_WORDS = 20_000  # bounds the query's size; the words of most toxic documents come first
+LABELLED_DOCS = 100_000  # labelled documents to learn from; of more, a fixed random choice
 
 # One text in; all measurements that need its words or lines out. Windows are compared by hash.
 _MEASURES = f"""
@@ -40,7 +39,6 @@ transform(array(coalesce(text, '')), t -> transform(
         'word_chars', cast(length(array_join(w, '')) as bigint),
         'n_symbols', cast(regexp_count(t, '{SYMBOLS}') as bigint),
         'n_capitals', cast(regexp_count(t, '\\\\p{{Lu}}') as bigint),
-        'n_insults', cast(regexp_count(lower(t), '\\\\b({"|".join(INSULTS)})\\\\b') as bigint),
         'n_toxic_words', <toxic>,
         'lines', filter(split(t, '\\n'), l -> l rlike '[^ \\\\x09-\\\\x0D]'),
         'windows', if(size(array_distinct(g)) = size(g), array(), g)))[0])[0])[0]
@@ -60,8 +58,7 @@ transform(array(repeats), p -> aggregate(transform(p, (x, k) ->
 """
 
 MEASUREMENTS = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_insults",
-    "n_toxic_words",
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_toxic_words",
 )
 
 
@@ -81,7 +78,7 @@ RULES = (
     Rule("symbols", "10 * n_symbols > n_words"),
     Rule("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
     Rule("capitals", "2 * n_capitals > word_chars"),
-    Rule("insults", "n_insults >= 2 and 500 * n_insults > n_words"),
+    Rule("retired", "false"),  # keeps the bits of the rules behind it
     Rule("toxic_words", "n_toxic_words >= 2 and 500 * n_toxic_words > n_words"),
 )
 
@@ -89,8 +86,7 @@ RULES = (
 POLICIES = {
     "base": ("few_words", "repeated_windows"),
     "prose-1": tuple(rule.name for rule in RULES[:6]),
-    "prose-2": tuple(rule.name for rule in RULES[:7]),
-    "prose-3": tuple(rule.name for rule in RULES[:8]),
+    "prose-4": (*(rule.name for rule in RULES[:6]), "toxic_words"),
 }
 
 
@@ -99,32 +95,23 @@ def policy_mask(policy: str) -> int:
     return sum(1 << bit for bit, rule in enumerate(RULES) if rule.name in POLICIES[policy])
 
 
-# The bit of ``doc_id`` in a bitmap.
-_MARKED = """(shiftright(cast(conv(hex(substr({}, cast(bitmap_bit_position(doc_id) div 8 as int) + 1, 1)), 16, 10) as int),
-  cast(bitmap_bit_position(doc_id) % 8 as int)) & 1)"""
-
-
 def toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """Words typical of toxic documents, from ``docs`` and ``labels`` of ``(doc_id, toxic)``, 1 or 0.
+    """All words typical of toxic documents, from ``docs`` and ``labels`` of ``(doc_id, toxic)``, 1 or 0.
+
+    At most ``LABELLED_DOCS`` labelled documents are read, which bounds the words that can be found.
 
     Languages (``lang``) with more toxic than clean labels teach nothing, as their everyday words would
     look toxic. A document labelled both ways counts as toxic.
     """
-    # One bit for each document id is small enough to broadcast, so no text is shuffled.
-    marks = (
+    chosen = (
         labels.where("toxic in (0, 1)")
-        .groupBy(F.expr("bitmap_bucket_number(doc_id)").alias("bucket"))
-        .agg(
-            F.expr("bitmap_construct_agg(bitmap_bit_position(doc_id))").alias("labelled"),
-            F.expr("bitmap_construct_agg(bitmap_bit_position(if(toxic = 1, doc_id, null)))").alias("toxic"),
-        )
-    )
-    known = (
-        docs.select("doc_id", "lang", "text")
-        .join(F.broadcast(marks), F.expr("bitmap_bucket_number(doc_id) = bucket"))
-        .where(f"{_MARKED.format('labelled')} = 1")
-        .select("lang", "text", F.expr(_MARKED.format("toxic")).alias("toxic"))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(LABELLED_DOCS)
     )
+    # The choice is small enough to broadcast, so no text is shuffled.
+    known = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
     taught = known.groupBy(F.col("lang").alias("taught")).agg(F.avg("toxic").alias("share")).where("share <= 0.5")
     words = F.explode(F.array_distinct(F.expr(LETTER_RUNS.format("text")))).alias("word")
     found = (
@@ -134,10 +121,8 @@ def toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
         .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("docs"))
         .where((F.col("toxic") >= MIN_TOXIC_DOCS) & (F.col("toxic") >= TOXIC_TO_CLEAN * (F.col("docs") - F.col("toxic"))))
         .where("word != ''")
-        .orderBy(F.desc("toxic"), "word")
-        .limit(MAX_TOXIC_WORDS)
     )
-    return [row.word for row in found.collect()]
+    return sorted(row.word for row in found.collect())
 
 
 def _measures(words: Iterable[str]) -> str:
@@ -153,16 +138,17 @@ def ledger(docs: DataFrame, toxic: Iterable[str] = ()) -> DataFrame:
     ``toxic`` are the words that count as toxic, as ``toxic_words`` returns them.
     """
     given = [c for c in docs.columns if c not in (*MEASUREMENTS, "failed")]
+    row = F.struct(*(F.col(c) for c in given)).alias("given")  # out of the way of the names used below
     measured = (
         # As a generator, the measurements are made once, whatever filter follows.
-        docs.select(*given, F.inline(F.array(F.expr(_measures(toxic)))))
+        docs.select(row, F.inline(F.array(F.expr(_measures(toxic)))))
         .withColumn("repeats", F.expr(_REPEATS))
         .withColumn("n_repeat_words", F.expr(_COVERED))
         .withColumn("n_lines", F.size("lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
     )
     bits = " + ".join(f"if({rule.fails}, {1 << bit}L, 0L)" for bit, rule in enumerate(RULES))
-    return measured.select(*given, *MEASUREMENTS, F.expr(bits).alias("failed"))
+    return measured.select("given.*", *MEASUREMENTS, F.expr(bits).alias("failed"))
 
 
 def passes(policy: str) -> Column:

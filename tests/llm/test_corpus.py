@@ -137,9 +137,18 @@ def test_toxic_words_of_every_language(spark):
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string, toxic int")
     words = quality.toxic_words(docs.drop("toxic"), docs.select("doc_id", "toxic"))
     assert words == ["grobnix", "vilmot"]
-    judged = quality.ledger(docs, words).select("lang", "toxic", quality.passes("prose-3").alias("kept")).collect()
+    judged = quality.ledger(docs, words).select("lang", "toxic", quality.passes("prose-4").alias("kept")).collect()
     assert all(r.kept == (r.toxic == 0 or r.lang == "it") for r in judged)
-    assert quality.ledger(docs).where(quality.passes("prose-3")).count() == docs.count()
+    assert quality.ledger(docs).where(quality.passes("prose-4")).count() == docs.count()
+    far = [F.col("doc_id") * 10**14 + 7]
+    assert quality.toxic_words(docs.withColumn("doc_id", *far), docs.select(far[0].alias("doc_id"), "toxic")) == words
+
+
+def test_quality_keeps_columns_of_any_name(spark):
+    names = ["text", "lines", "windows", "repeats", "given", "t", "w"]
+    docs = spark.createDataFrame([("a b", *names[1:])], names)
+    (row,) = quality.ledger(docs).collect()
+    assert [row[c] for c in names[1:]] == names[1:] and row.n_words == 2
 
 
 def test_language_of_unseen_texts():
@@ -194,6 +203,9 @@ def test_leaks_with_and_without_edits(spark, docs):
     assert {tuple(r) for r in decontaminate.leaks(rows, tests).collect()} == {(0, 7, 0), (1, 7, 2)}
     assert sorted(r.doc_id for r in decontaminate.without_leaks(rows, tests).collect()) == [2, 3, 4, 5]
     assert decontaminate.without_leaks(docs, tests.limit(0)).count() == docs.count()
+    # Without an id, or with the id of a leaking row, each row is judged by its own text.
+    again = spark.createDataFrame([(None, item), (None, "clean"), (1, "clean"), (1, changed), (2, "x" * 300_000)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text[:5]) for r in decontaminate.without_leaks(again, tests).collect()) == [(0, "clean"), (1, "clean"), (2, "xxxxx")]
 
 
 @pytest.mark.parametrize("group_windows", [repeats.GROUP_WINDOWS, 200])
@@ -250,16 +262,33 @@ def test_stored_tokens(spark, docs, by_id, scratch, monkeypatch):
     assert token_store.read_tokens(spark, f"{scratch}/none").count() == 0
 
 
-def test_mix_meets_targets(docs, by_id):
-    rows = mixing.mix(docs, mixing.letter_share()).collect()
-    assert {r.doc_id: r["size"] for r in rows} == {n: len((t or "").encode().split()) for n, t in by_id.items()}
-    for source in (None, "a", "b", "c"):
-        own = [r for r in rows if r.source == source]
-        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= max(r["size"] for r in own)
-        assert max(r.copies for r in own) <= 3 and own[0].target <= 3 * own[0].source_size
-    assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(sum(r["size"] for r in rows))
-    assert mixing.repeated(mixing.mix(docs, F.lit(None))).count() > 0
-    assert mixing.mix(docs.limit(0), F.lit(1.0)).count() == 0
+def test_mix_meets_targets(spark, docs, by_id):
+    rows = mixing.shares(docs, mixing.letter_share()).collect()
+    sizes = {n: len((t or "").encode().split()) for n, t in by_id.items()}
+    assert {r.doc_id: r["size"] for r in rows} == sizes
+    source = {n: (None, "a", "b", "c")[n % 4] for n in by_id}
+    weights, total = {"a": 5, "b": 2, "c": 1, None: 5}, sum(sizes.values())
+    full = {s: sum(sizes[n] for n in by_id if source[n] == s) for s in weights}
+    level, open_, left = 0, dict(weights), total
+    while open_:  # pour the words out by weight until no source is above three times its size
+        level = left / sum(open_.values())
+        above = [s for s, w in open_.items() if level * w > 3 * full[s]]
+        if not above:
+            break
+        left -= sum(3 * full[s] for s in above)
+        open_ = {s: w for s, w in open_.items() if s not in above}
+    for s, weight in weights.items():
+        own = [r for r in rows if source[r.doc_id] == s]
+        assert own[0].target == pytest.approx(min(3 * full[s], level * weight)) and own[0].source_size == full[s]
+        gap = own[0].target - sum(r["size"] * r.copies for r in own)
+        # What is left out is too long for the gap, but for the end of a draw that passed over many.
+        out = [r["size"] for r in own if r["size"] and r.copies == own[0].target // max(full[s], 1)]
+        assert -1e-6 <= gap and (gap <= min(out, default=1) or len(out) > mixing.PASSED_OVER and gap < 0.05 * own[0].target)
+        assert max(r.copies for r in own) <= 3
+    odd = docs.union(docs).selectExpr("doc_id", "text", "source", "size as target", "size as source_size", "size", "lang as source_key", "lang as _copy")
+    taken = mixing.mixed(odd, F.lit(None))
+    assert taken.columns == odd.columns and taken.where("size = target and size = doc_id").count() == taken.count() > 0
+    assert mixing.mixed(docs.limit(0), F.lit(1.0)).isEmpty()
 
 
 def test_shards_are_even_and_gapless(docs):
@@ -271,6 +300,18 @@ def test_shards_are_even_and_gapless(docs):
     assert max(map(len, places.values())) - min(map(len, places.values())) <= 1
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
     assert sharding.shuffle_to_shards(docs.limit(0), "doc_id", 7).count() == 0
+    # Different rows of one key keep their places when the input arrives in another order.
+    same = docs.selectExpr("1 as doc_id", "text", "doc_id as part", "lang as bounds")
+    runs = [sharding.shuffle_to_shards(same.repartition(n, "part"), "doc_id", 3).collect() for n in (2, 5)]
+    assert sorted(map(repr, runs[0])) == sorted(map(repr, runs[1]))
+
+
+def test_rows_of_the_communication_matrix(spark):
+    sizes = np.array([5, 0, 1000, 17, *[3] * 200])
+    bounds = {r.part: r.bounds for r in sharding.communication_matrix(spark, sizes, 6, 1).collect()}
+    assert [bounds[p][-1] for p in range(len(sizes))] == sizes.tolist()
+    columns = np.diff([[0, *bounds[p]] for p in range(len(sizes))], axis=1).sum(axis=0)
+    assert columns.max() - columns.min() <= 1 and columns.sum() == sizes.sum()
 
 
 def test_slots_are_long(spark, docs, scratch):
