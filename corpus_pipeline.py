@@ -18,7 +18,7 @@ from tallyline.session import fresh_dir
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every rule of the current prose policy."""
     toxic = quality.toxic_words(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.ledger(docs, toxic).where(quality.passes("prose-3")).select(docs.columns)
+    return quality.ledger(docs, toxic).where(quality.passes("prose-4")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix of sources; a document taken several times is repeated."""
-    return mixing.repeated(mixing.mix(docs, mixing.letter_share())).select(docs.columns)
+    return mixing.mixed(docs, mixing.letter_share())
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
