@@ -81,6 +81,8 @@ def drawn(placed: DataFrame, targets: DataFrame) -> DataFrame:
     rest = (F.col("target") - epochs * F.col("source_size")).alias("rest")
     none = F.array().cast("array<bigint>").alias("passed")
     state = targets.select("*", epochs.alias("epochs"), rest, F.lit(0).cast("long").alias("lowered"), none, F.lit(-1).cast("long").alias("end"))
+    # Written down, the few rows are known to be small, so rows of a large source stay where they are.
+    state = materialize(state, "mix_targets")
     for _ in range(PASSED_OVER):
         # ``end`` is null once all remaining rows fit.
         beyond = placed.join(state, "source_key").where("size > 0 and before > end and before - lowered + size > rest")
