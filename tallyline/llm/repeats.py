@@ -3,14 +3,17 @@
 A repeat is a window of ``WINDOW`` words that also starts in a document with a smaller ``doc_id``.
 The suffixes of a corpus never fit one tree, so they are split by prefixes of differing length:
 
-1. Every window is assigned to the smallest hash among its runs of ``PREFIX`` words. Equal windows
-   agree on it, and neighbouring windows mostly share it, so a few rows describe a whole text.
-2. Only prefixes seen in more than one document go on. Their stretches of text are sent to the
-   prefix's group, and many groups together fill one tree: its suffixes are refined from one to
-   ``WINDOW`` words by doubling, and its nodes at that depth are the repeats.
-3. A prefix with more than ``GROUP_WINDOWS`` windows, such as a notice on every page, is lengthened to
-   the whole window. Below such a prefix there is nothing left to compare, so its first document is
-   found by an ordinary aggregation, which Spark combines before the shuffle.
+1. The prefix of a suffix goes from its first word to the end of the run of ``PREFIX`` words with the
+   smallest hash among its first ``WINDOW`` words. Suffixes that are equal for ``WINDOW`` words have the same
+   prefix. Prefixes that end in the same run overlap in the text, so they form one group, named by
+   that run's hash, and a few rows describe a whole text.
+2. Only groups seen in more than one document go on. Their stretches of text are sent to one task, and
+   many groups together fill one suffix tree. Its internal nodes of ``WINDOW`` words or more are the
+   repeats; those that can't be extended to the left either are maximal, and the words to remove follow
+   from them. A repeat longer than its stretch goes on in the next group.
+3. Prefixes of a group with more than ``GROUP_WINDOWS`` suffixes, such as a notice on every page, are
+   lengthened to ``WINDOW`` words. Below them there is nothing left to compare, so the first document of
+   each is found by an ordinary aggregation, which Spark combines before the shuffle.
 
 Defined cases: null text has no words; a row without ``doc_id`` neither loses words nor causes a loss;
 rows that repeat a ``doc_id`` do not count as copies of each other.
@@ -140,40 +143,90 @@ def _suffixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return hash_spans(data, starts, ends), row, place, first_word[row] + place
 
 
-def repeated_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Word spans to remove, from the suffix tree over all stretches of ``batch``.
+def _ranks(batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Ranks of all suffixes by their first 1, 2, 4 ... words, and the place and stretch of every window.
 
-    ``node`` holds each suffix's node at the present depth. Two nodes at depth ``d`` make the node at
-    depth ``2 d``; two overlapping ones make the last step to ``WINDOW``.
+    Each stretch ends in a word of its own, so no two suffixes are equal and no repeat leaves its stretch.
+    """
+    words, row, _, suffix = _suffixes(batch)
+    sizes = batch.column("windows").to_numpy().astype(np.int64) + WINDOW - 1
+    ranks = np.unique(words, return_inverse=True)[1]
+    ranks = np.insert(ranks, np.cumsum(sizes), len(words) + np.arange(len(sizes)))
+    levels, depth = [ranks.astype(np.int32)], 1
+    while depth <= sizes.max():
+        later = np.zeros_like(ranks)
+        later[:-depth] = ranks[depth:]
+        ranks = np.unique(ranks * (2 * len(ranks)) + later, return_inverse=True)[1]
+        levels.append(ranks.astype(np.int32))
+        depth *= 2
+    return levels, suffix + row, row
+
+
+def _shared_words(levels: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many words the suffixes at ``left`` and ``right`` have in common."""
+    shared = np.zeros(len(left), dtype=np.int64)
+    for power in reversed(range(len(levels))):
+        shared += (levels[power][left + shared] == levels[power][right + shared]).astype(np.int64) << power
+    return shared
+
+
+def _deep_nodes(shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Internal nodes of at least ``WINDOW`` words: first and last leaf, and depth, shallow nodes first.
+
+    ``shared[k]`` is the number of words that leaves ``k`` and ``k + 1`` have in common.
+    """
+    nodes = [np.zeros((3, 0), dtype=np.int64)]
+    inner = np.flatnonzero(shared >= WINDOW)
+    for depth in np.unique(shared[inner]):
+        inner = inner[shared[inner] >= depth]
+        first = np.flatnonzero(np.append(True, np.diff(inner) != 1))
+        last = np.append(first[1:], len(inner)) - 1
+        own = np.minimum.reduceat(shared[inner], first) == depth
+        nodes.append(np.stack([inner[first[own]], inner[last[own]] + 1, np.full(own.sum(), depth)]))
+    return tuple(np.concatenate(nodes, axis=1))
+
+
+def maximal_repeats(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Suffix tree over the stretches of ``batch``: its leaves and the nodes that are maximal repeats.
+
+    Returns the place of every leaf among all words (each stretch followed by one more), its stretch, and
+    first leaf, last leaf and depth of each node. A node's words can't go on to the right in all its
+    leaves; it is kept if they can't to the left either. The start of a stretch counts as such an end.
     """
-    words, row, place, suffix = _suffixes(batch)
-    node, depth = np.unique(words, return_inverse=True)[1], 1
-    while depth < WINDOW:
-        step = min(depth, WINDOW - depth)
-        later = np.zeros_like(node)
-        later[:-step] = node[step:]
-        node = np.unique(node * len(node) + later, return_inverse=True)[1]
-        depth += step
+    levels, place, row = _ranks(batch)
+    order = np.argsort(levels[-1][place])
+    place, row = place[order], row[order]
+    first, last, depth = _deep_nodes(_shared_words(levels, place[:-1], place[1:]))
+    before = levels[0][place - 1]  # the word that ends another stretch is unique, and so is the last one
+    differs = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
+    whole = differs[last] > differs[first]
+    return place, row, (first[whole], last[whole], depth[whole])
+
+
+def repeated_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Word spans to remove: maximal repeats in stretches of ``batch``, but for those of the first document."""
+    place, row, (first, last, depth) = maximal_repeats(batch)
     docs = batch.column("doc_id").to_numpy()[row]
-    node = node[suffix]
-    order = np.lexsort((docs, node))
-    head = np.concatenate([[True], node[order][1:] != node[order][:-1]])
-    lowest = np.empty_like(docs)
-    lowest[order] = docs[order][head][np.cumsum(head) - 1]
-    gone = np.flatnonzero(docs > lowest)
-    new = np.ones(len(gone), dtype=bool)
-    new[1:] = np.diff(gone) != 1
-    new[1:] |= row[gone[1:]] != row[gone[:-1]]
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(gone)) - 1
-    own = row[gone[first]] if len(gone) else np.zeros(0, dtype=np.int64)
-    start = batch.column("start").to_numpy()[own]
+    length = np.zeros(len(place), dtype=np.int64)
+    for words in np.unique(depth):  # nodes of one depth have no leaf in common, and deeper ones come later
+        own = depth == words
+        sizes = last[own] - first[own] + 1
+        heads = np.cumsum(sizes) - sizes
+        leaves = np.arange(sizes.sum()) + np.repeat(first[own] - heads, sizes)
+        lowest = np.minimum.reduceat(docs[leaves], heads)
+        length[leaves[docs[leaves] > np.repeat(lowest, sizes)]] = words
+    bounds = np.cumsum(batch.column("windows").to_numpy().astype(np.int64) + WINDOW)
+    change = np.bincount(place, length > 0, bounds[-1] + 1) - np.bincount(place + length, length > 0, bounds[-1] + 1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    own = np.searchsorted(bounds, starts, side="right")
+    shift = batch.column("start").to_numpy()[own] - np.append(0, bounds)[own]
     return _table(
         {
             "doc_id": batch.column("doc_id").take(pa.array(own)),
             "print": batch.column("print").take(pa.array(own)),
-            "start": (start + place[gone[first]]).astype(np.int32) if len(gone) else start,
-            "end": (start + place[gone[last]] + WINDOW).astype(np.int32) if len(gone) else start,
+            "start": (starts + shift).astype(np.int32),
+            "end": (ends + shift).astype(np.int32),
         }
     )
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -337,3 +338,31 @@ def test_documents_of_flat_files(spark, scratch, monkeypatch):
         ("a", 0, 0, 2, True), ("a", 1, 3, 0, True), ("a", 2, 4, 6, True), ("a", 3, 11, 1, False),
         ("b", 0, 0, 0, True), ("c", 0, 0, 6, False),
     ]
+
+
+def test_maximal_repeats_of_a_tree(monkeypatch):
+    monkeypatch.setattr(repeats, "WINDOW", 3)
+    rng = random.Random(4)
+    for _ in range(40):
+        texts = [rng.choices("abc", k=rng.randint(3, 12)) for _ in range(rng.randint(1, 6))]
+        rows = [{"doc_id": n, "print": 0, "start": 0, "windows": len(t) - 2, "words": " ".join(t).encode()} for n, t in enumerate(texts)]
+        batch = pa.RecordBatch.from_pylist(rows)
+        places = {}
+        for n, t in enumerate(texts):
+            for i in range(len(t)):
+                for end in range(i + 3, len(t) + 1):
+                    places.setdefault(tuple(t[i:end]), []).append((n, i))
+        expected = set()
+        for words, found in places.items():
+            before = {texts[n][i - 1] if i else (n, "start") for n, i in found}
+            after = {texts[n][i + len(words)] if i + len(words) < len(texts[n]) else (n, "end") for n, i in found}
+            if len(before) > 1 and len(after) > 1:
+                expected.add((words, tuple(sorted(found))))
+        place, row, nodes = repeats.maximal_repeats(batch)
+        shift = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        got = set()
+        for first, last, depth in zip(*(c.tolist() for c in nodes)):
+            found = sorted((int(row[k]), int(place[k] - shift[row[k]])) for k in range(first, last + 1))
+            n, i = found[0]
+            got.add((tuple(texts[n][i : i + depth]), tuple(found)))
+        assert got == expected and len(got) == len(nodes[0])
