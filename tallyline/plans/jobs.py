@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.amounts import parse_amount
 from tallyline.functions.text import is_blank
 from tallyline.operators import (
+    card_payments,
     charges,
     checks,
     coverage,
@@ -126,6 +127,11 @@ def find_double_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charges.double_charges(T.ledger_entries(spark, tables_dir))
 
 
+def explain_card_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchases that every payment to a credit card settles, the oldest first."""
+    return card_payments.settled_purchases(T.ledger_entries(spark, tables_dir), T.ledger_accounts(spark, tables_dir))
+
+
 def find_unusual_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges far above what the account usually pays under the same label."""
     return charges.unusual_charges(T.ledger_entries(spark, tables_dir))
