@@ -366,3 +366,27 @@ def test_maximal_repeats_of_a_tree(monkeypatch):
             n, i = found[0]
             got.add((tuple(texts[n][i : i + depth]), tuple(found)))
         assert got == expected and len(got) == len(nodes[0])
+
+
+def test_leaks_equal_a_comparison_with_every_place():
+    def fewest_edits(item, text):
+        row = [0] * (len(text) + 1)  # a match may start anywhere
+        for i, char in enumerate(item, 1):
+            before, row = row, [i]
+            for j, other in enumerate(text, 1):
+                row.append(min(before[j - 1] + (char != other), before[j] + 1, row[-1] + 1))
+        return min(row)
+
+    rng = random.Random(8)
+    hits = 0
+    for _ in range(150):
+        items = tuple(decontaminate.plain("".join(rng.choices("abc ", k=rng.randint(20, 70)))) for _ in range(2))
+        text = list("".join(rng.choices("abc ", k=30)) + items[0] + "".join(rng.choices("abc ", k=30)))
+        for _ in range(rng.randint(0, 5)):
+            text[rng.randrange(len(text))] = rng.choice(["", "x", "ab"])
+        text = decontaminate.plain("".join(text))
+        expected = {n: fewest_edits(item, text) for n, item in enumerate(items)}
+        expected = {n: edits for n, edits in expected.items() if edits <= decontaminate.budget(items[n])}
+        assert decontaminate.leaks_in(text, items) == expected
+        hits += len(expected)
+    assert 0 < hits < 300
