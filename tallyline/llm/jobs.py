@@ -98,8 +98,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's predicted language; a fifth of the labels is never learned from."""
     docs = documents(spark, tables_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    texts, labels = language.labelled_sample(docs.where(~held_out))
-    model = language.train(texts, labels) if texts else None
+    bags, labels = language.labelled_sample(docs.where(~held_out))
+    model = language.train(bags, labels) if bags else None
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 

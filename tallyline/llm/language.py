@@ -2,7 +2,8 @@
 
 A text is the average of the embeddings of its subwords, all runs of three and four UTF-8 bytes with
 everything but letters read as a space. Embeddings and softmax are trained together by stochastic
-gradient descent in NumPy, on the Spark driver, from a bounded sample of labelled texts. As
+gradient descent in NumPy, on the Spark driver, from a bounded sample of labelled texts. The subwords
+of whole texts are counted in Spark tasks; the driver gets the counts, whose size has a bound. As
 averaging and softmax weights are linear, a trained model is one table with a score for each subword
 and language, so predicting is one lookup for each byte, over whole texts.
 
@@ -23,10 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.batches import text_slices, utf8
+from tallyline.llm.batches import SLICE_BYTES, byte_texts, text_slices, utf8
 
 SAMPLE_ROWS = 4000  # labelled texts used at most, shared evenly by the languages
-SAMPLE_CHARS = 5000  # characters used of each, from a random place
 BUCKET_BITS = 15
 DIMENSIONS = 16
 EPOCHS = 6
@@ -50,6 +50,19 @@ def subwords(data: np.ndarray) -> list[tuple[int, np.ndarray]]:
     ]
 
 
+def subword_shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the subwords of a whole text fall into, and the share of each among them."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    counts = np.zeros(2 << BUCKET_BITS, dtype=np.int64)
+    for start in range(0, len(data), SLICE_BYTES):
+        part = data[start : start + SLICE_BYTES + 3]
+        for size, bucket in subwords(part):
+            begun = bucket[: max(0, min(SLICE_BYTES, len(part) - size + 1))]
+            counts += np.bincount(begun, minlength=len(counts))
+    buckets = np.flatnonzero(counts)
+    return buckets, counts[buckets] / max(1, counts.sum())
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -84,20 +97,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return heights / heights.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
-    """Fits a model; every fifth text is kept for calibration."""
+def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], seed: int = 1) -> LanguageModel:
+    """Fits a model to the :func:`subword_shares` of texts; every fifth text is kept for calibration."""
     languages = sorted(set(labels))
     truth = np.array([languages.index(label) for label in labels])
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (2 << BUCKET_BITS, DIMENSIONS))
     weight, bias = rng.normal(0, 0.1, (DIMENSIONS, len(languages))), np.zeros(len(languages))
-    bags = []
-    for text in texts:
-        data = np.frombuffer(text.encode(), dtype=np.uint8)
-        found = np.concatenate([bucket[: max(0, len(data) - size + 1)] for size, bucket in subwords(data)])
-        buckets, counts = np.unique(found, return_counts=True)
-        bags.append((buckets, counts / max(1, len(found))))
-    order = rng.permutation(len(texts))
+    order = rng.permutation(len(bags))
     held, used = order[::5], np.delete(order, np.s_[::5]) if len(order) > 1 else order
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
@@ -110,15 +117,13 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
             weight -= 0.05 * rate * np.outer(average, error)
             bias -= 0.001 * rate * error
     model = LanguageModel(languages, (embedding @ weight).astype(np.float32), bias)
-    model.temperature, model.least_score = _calibrate(model, [texts[n] for n in held], truth[held])
+    model.temperature, model.least_score = _calibrate(model, [bags[n] for n in held], truth[held])
     return model
 
 
-def _calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray) -> tuple[float, float]:
-    """The temperature with the highest likelihood on ``texts``, and the least score to accept."""
-    raw = [text.encode() for text in texts]
-    data = np.frombuffer(b"".join(raw), dtype=np.uint8)
-    logits = model.logits(data, np.concatenate([[0], np.cumsum([len(r) for r in raw])]).astype(np.int64))
+def _calibrate(model: LanguageModel, bags: list[tuple[np.ndarray, np.ndarray]], truth: np.ndarray) -> tuple[float, float]:
+    """The temperature with the highest likelihood on ``bags``, and the least score to accept."""
+    logits = np.stack([share @ model.scores[buckets] for buckets, share in bags]) + model.bias
 
     def loss(temperature: float) -> float:
         right = _softmax(logits / temperature)[np.arange(len(truth)), truth]
@@ -131,27 +136,41 @@ def _calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray) -> tup
     return float(temperature), least
 
 
-def labelled_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], list[str]]:
-    """At most ``rows`` texts of ``docs`` and their ``lang``, the same number of each language if there are enough."""
-    known = docs.where("lang is not null and text is not null")
+def labelled_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[str]]:
+    """The subwords of at most ``rows`` whole texts of ``docs``, and their ``lang``.
+
+    Each language has the same number of texts if there are enough. Equal rows count once.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            bags = [subword_shares(text) for text in byte_texts(batch.column("text"))]
+            buckets = pa.array([b.astype("<i4").tobytes() for b, _ in bags], pa.binary())
+            share = pa.array([s.astype("<f4").tobytes() for _, s in bags], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("lang"), buckets, share], names=["key", "lang", "buckets", "share"]
+            )
+
+    known = docs.where("lang is not null and text is not null").select(
+        F.xxhash64("doc_id", "lang", "text").alias("key"), F.xxhash64("doc_id").alias("draw"), "lang", "text"
+    )
     # Ranking in parts first bounds what the largest language brings to the final ranking.
-    part = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(64))
+    in_part, in_all = (Window.partitionBy("lang", *p).orderBy("draw", "key") for p in (["part"], []))
     chosen = (
-        known.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"), part.alias("part"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang", "part").orderBy("draw", "doc_id")))
+        known.select("key", "lang", "draw", F.pmod("key", F.lit(64)).alias("part"))
+        .distinct()
+        .withColumn("turn", F.row_number().over(in_part))
         .where(F.col("turn") <= rows)
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id")))
+        .withColumn("turn", F.row_number().over(in_all))
         .where(F.col("turn") <= rows)
-        .orderBy("turn", "draw", "lang")
+        .orderBy("turn", "draw", "lang", "key")
         .limit(rows)
-        .select("doc_id")
-        .distinct()
+        .select("key")
     )
-    begin = 1 + F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1))
-    text = F.substr("text", begin.cast("int"), F.lit(SAMPLE_CHARS))
-    picked = known.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", text.alias("text"))
-    found = sorted(picked.limit(2 * rows).collect(), key=lambda r: (r.doc_id, r.lang, r.text))
-    return [r.text for r in found], [r.lang for r in found]
+    picked = known.join(F.broadcast(chosen), "key").select("key", "lang", "text")
+    counted = picked.mapInArrow(count, "key long, lang string, buckets binary, share binary").dropDuplicates(["key"])
+    found = sorted(counted.collect(), key=lambda r: r.key)
+    return [(np.frombuffer(r.buckets, "<i4"), np.frombuffer(r.share, "<f4")) for r in found], [r.lang for r in found]
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -4,7 +4,8 @@ Fingerprints within the radius agree fully in at least two of ``radius + 2`` bit
 pair of pieces, fingerprints that agree there share a shard; each shard is searched through a
 BK-tree, whose children are keyed by their Hamming distance to the parent, so that a search follows
 only the edges within the radius of its own distance. Shards travel by shuffle, as fingerprints grow
-with the corpus. A shard larger than ``SHARD_SIZE`` is cut into chunks and every two chunks form a
+with the corpus. So that shards do not grow with it, a larger corpus is cut into more pieces, of which
+more must agree (three of ``radius + 3``, and so on). A shard larger than ``SHARD_SIZE`` is cut into chunks and every two chunks form a
 tree of their own, which keeps all links and bounds each tree.
 
 A tree returns no pairs but links that join the same groups, so large groups of copies stay small.
@@ -28,6 +29,8 @@ from tallyline.operators.components import connected_components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SHARD_SIZE = 4096
+USUAL_SHARD = 128  # fingerprints in a shard, on average, above which more pieces are used
+MOST_AGREEING = 5
 PAIRS_AT_ONCE = 1 << 20
 SEED = 42
 
@@ -133,15 +136,22 @@ def tree_groups(prints: np.ndarray, tree: np.ndarray, radius: int) -> np.ndarray
     return label
 
 
-def shard_keys(radius: int) -> list[int]:
-    """Bit masks, as signed integers: every two of ``radius + 2`` pieces of 64 bits."""
-    cuts = [64 * k // (radius + 2) for k in range(radius + 3)]
+def agreeing_pieces(prints: int, radius: int) -> int:
+    """How many bit pieces must agree, so that ``prints`` fingerprints make shards of the usual size."""
+    fitting = (n for n in range(2, MOST_AGREEING) if prints >> n * (64 // (radius + n)) <= USUAL_SHARD)
+    return next(fitting, MOST_AGREEING)
+
+
+def shard_keys(radius: int, agreeing: int = 2) -> list[int]:
+    """Bit masks, as signed integers: every ``agreeing`` of ``radius + agreeing`` pieces of 64 bits."""
+    count = radius + agreeing
+    cuts = [64 * k // count for k in range(count + 1)]
     pieces = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    masks = [one | two for one, two in combinations(pieces, 2)]
+    masks = [sum(chosen) for chosen in combinations(pieces, agreeing)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
+def links(prints: DataFrame, radius: int = MAX_BITS, agreeing: int = 2) -> DataFrame:
     """``(src, dst)`` links that connect all distinct fingerprints ``fp`` within ``radius`` bits of each other."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +163,8 @@ def links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
             moved = label != np.arange(len(values))
             yield pa.RecordBatch.from_arrays([pa.array(values[moved]), pa.array(values[label[moved]])], ["src", "dst"])
 
-    keys = F.array(*(F.struct(F.lit(n).alias("n"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for n, m in enumerate(shard_keys(radius))))
+    masks = enumerate(shard_keys(radius, agreeing))
+    keys = F.array(*(F.struct(F.lit(n).alias("n"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for n, m in masks))
     rows = prints.select("fp", F.explode(keys).alias("k")).select("fp", "k.n", "k.bits")
     sizes = rows.groupBy("n", "bits").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     chunks = F.ceil(F.col("size") / SHARD_SIZE).cast("int")
@@ -177,7 +188,8 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """``(doc_id, key, fp, component, component_id)`` for every row."""
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("lowest"))
-    groups = connected_components(links(distinct.select("fp"), radius))
+    agreeing = agreeing_pieces(prints.agg(F.approx_count_distinct("fp")).first()[0], radius)
+    groups = connected_components(links(distinct.select("fp"), radius, agreeing))
     named = distinct.join(groups, distinct.fp == groups.vertex, "left").select(
         "fp", "lowest", F.coalesce("component", "fp").alias("component")
     )

@@ -1,7 +1,10 @@
 """Corpus operators on small tables, against direct computations. All texts are made up for the tests."""
 
 import hashlib
+import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -52,6 +55,12 @@ def by_id(docs):
     return {r.doc_id: r.text for r in docs.collect()}
 
 
+@pytest.fixture(scope="module")
+def tables():
+    """The smallest folder of given tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 def test_fingerprints_and_groups(docs, by_id):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
@@ -107,6 +116,24 @@ def test_tree_search_finds_all_links_in_a_dense_group():
     assert (label == expected).all()
 
 
+@pytest.mark.parametrize("agreeing", [3, 5])
+def test_links_by_more_pieces(spark, agreeing):
+    rng = random.Random(agreeing)
+    prints = [rng.getrandbits(63) for _ in range(40)]
+    prints += [p ^ sum({1 << rng.randrange(63) for _ in range(n % 7)}) for n, p in enumerate(prints)]
+    rows = spark.createDataFrame([(p,) for p in {*prints}], "fp long")
+    group = {p: p for p in prints}
+    for link in simhash.links(rows, 4, agreeing).collect():
+        old, new = group[link.src], group[link.dst]
+        group = {p: new if g == old else g for p, g in group.items()}
+    near = {(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 4}
+    assert all((group[a] == group[b]) == ((a, b) in near) for a in prints for b in prints)
+
+
+def test_pieces_grow_with_the_corpus():
+    assert [simhash.agreeing_pieces(10**n, 4) for n in (0, 6, 9, 11)] == [2, 2, 3, 4]
+
+
 def test_quality_measurements(docs, by_id):
     for row in quality.ledger(docs).collect():
         text = by_id[row.doc_id] or ""
@@ -157,7 +184,7 @@ def test_language_of_unseen_texts():
     ends = {"xx": "ka lo mi".split(), "yy": "sch ung est".split(), "zz": "éa ôt ñu".split()}
     made = [(k, " ".join("".join(rng.choices(v, k=3)) for _ in range(30))) for k, v in ends.items() for _ in range(40)]
     rng.shuffle(made)
-    model = language.train([t for _, t in made[:90]], [k for k, _ in made[:90]])
+    model = language.train([language.subword_shares(t.encode()) for _, t in made[:90]], [k for k, _ in made[:90]])
     raw = [t.encode() for _, t in made[90:]]
     data = np.frombuffer(b"".join(raw), dtype=np.uint8)
     best, score = model.predict(data, np.cumsum([0, *map(len, raw)]))
@@ -165,13 +192,86 @@ def test_language_of_unseen_texts():
 
 
 def test_language_of_odd_texts(docs, by_id):
-    model = language.train(["abc def", "xyz uvw"] * 10, ["a", "x"] * 10)
+    model = language.train([language.subword_shares(t) for t in (b"abc def", b"xyz uvw")] * 10, ["a", "x"] * 10)
     for m in (model, None):
         for row in language.identify(docs, m).collect():
             letters = any(c.isalpha() for c in by_id[row.doc_id] or "")
             assert (row.lang_pred != "und") == (letters and m is not None) and 0 <= row.score <= 1
 
 
+def test_scores_equal_plain_averages():
+    rng = random.Random(8)
+    known = ["alpha beta", "gamma delta", "épsilon zêta"] * 5
+    model = language.train([language.subword_shares(t.encode()) for t in known], ["a", "b", "c"] * 5)
+    tried = ["", "ab", "abc", "É1 x-yz", *("".join(rng.choices("abé -Z9", k=rng.randint(1, 90))) for _ in range(40))]
+    raw = [t.encode() for t in tried]
+    found = model.logits(np.frombuffer(b"".join(raw), dtype=np.uint8), np.cumsum([0, *map(len, raw)]))
+    for text, logits in zip(raw, found):
+        plain = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in text)
+        total, count = np.zeros(3), 0
+        for size, factor in ((3, 2654435761), (4, 2246822519)):
+            for k in range(len(plain) - size + 1):
+                bucket = int.from_bytes(plain[k : k + size], "little") * factor % (1 << 32) >> 32 - language.BUCKET_BITS
+                total += model.scores[bucket + (size - 3 << language.BUCKET_BITS)]
+                count += 1
+        assert logits == pytest.approx(total / max(count, 1) + model.bias, abs=1e-5)
+
+
+def test_subwords_across_slices(monkeypatch):
+    text = "Whole texts, é and ü, are counted in slices.".encode()
+    whole = language.subword_shares(text)
+    monkeypatch.setattr(language, "SLICE_BYTES", 5)
+    for a, b in zip(whole, language.subword_shares(text)):
+        assert (a == b).all()
+
+
+def test_languages_of_documents_never_learned_from(spark):
+    # The smallest folder has only 160 texts to learn from, with which a tenth of the predictions is wrong.
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    given = {r.doc_id: r for r in jobs.documents(spark, tables).collect()}
+    found = jobs.document_languages(spark, tables).collect()
+    assert sorted(r.doc_id for r in found) == sorted(given)
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in found)
+    tried = [r for r in found if r.held_out and given[r.doc_id].lang and len((given[r.doc_id].text or "").split()) >= 20]
+    assert np.mean([r.lang_pred == given[r.doc_id].lang for r in tried]) > 0.95
+
+
+def test_kept_words_of_documents(spark, tables):
+    windows, expected = set(), {}
+    for row in sorted(jobs.documents(spark, tables).collect(), key=lambda r: r.doc_id):
+        words = re.findall("[^\\x20\\x09-\\x0D]+", row.text or "")
+        own = [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+        gone = {k + n for k, window in enumerate(own) if window in windows for n in range(50)}
+        windows.update(own)
+        kept = " ".join(w for k, w in enumerate(words) if k not in gone)
+        expected[row.doc_id] = (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest())
+    assert {r.doc_id: tuple(r[1:4]) for r in jobs.repeated_passages(spark, tables).collect()} == expected
+
+
+def test_preference_pairs_equal_a_plain_comparison(spark):
+    # Made-up chat turns: conversations that part at random places, or have turns on one side only.
+    rng = random.Random(6)
+    sides = []
+    for _ in range(2):
+        turns = {(p, t): (rng.choice(["user", "assistant", None]), rng.choice(["a", "b c", None])) for p in range(60) for t in range(rng.randint(0, 5))}
+        sides.append(turns)
+    for key in [k for k in sides[0] if k[0] % 3 and k[1] < 3]:
+        sides[1][key] = sides[0][key]
+    tables = [spark.createDataFrame([(*k, *v) for k, v in side.items()], "pair_id long, turn int, role string, text string") for side in sides]
+    found = {r.pair_id: r for r in preferences.preference_pairs(*tables).collect()}
+    assert set(found) == {p for side in sides for p, _ in side}
+    for pair, row in found.items():
+        chosen, rejected = ([said for (p, _), said in sorted(side.items(), key=lambda s: s[0]) if p == pair] for side in sides)
+        shared = 0
+        while shared < min(len(chosen), len(rejected)) and chosen[shared] == rejected[shared]:
+            shared += 1
+        opening, body = (lambda said: f"<|im_start|>{said[0] or ''}\n"), (lambda said: f"{said[1] or ''}<|im_end|>\n")
+        assert row.prompt == "".join(opening(said) + body(said) for said in chosen[:shared])
+        for side, pieces in ((chosen, row.chosen), (rejected, row.rejected)):
+            expected = [piece for said in side[shared:] for piece in ((opening(said), False), (body(said), said[0] == "assistant"))]
+            assert [tuple(p) for p in pieces] == expected
+
+
 def test_preference_pairs(spark):
     kind = "pair_id long, turn int, role string, text string"
     asked = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
@@ -340,6 +440,25 @@ def test_documents_of_flat_files(spark, scratch, monkeypatch):
     ]
 
 
+@pytest.mark.parametrize("width, block", [(2, 6), (4, 64), (2, 1 << 20)])
+def test_flat_files_equal_a_plain_split(spark, scratch, monkeypatch, width, block):
+    monkeypatch.setattr(token_scan, "BLOCK_BYTES", block)
+    rng, expected = random.Random(block), set()
+    for name in "abcdef":
+        ids = rng.choices([7, 1, 2, 70 * 256 + 7, 7 * 256], k=rng.randint(0, 200))
+        with open(f"{scratch}/{name}.bin", "wb") as out:
+            out.write(np.array(ids, dtype=f"<u{width}").tobytes())
+        start = document = 0
+        for place, token in enumerate(ids):
+            if token == 7:
+                expected.add((name, document, start, place - start, True))
+                start, document = place + 1, document + 1
+        if start < len(ids):
+            expected.add((name, document, start, len(ids) - start, False))
+    found = [(r.path[-5], *r[1:]) for r in token_scan.document_tokens(spark, scratch, 7, width).collect()]
+    assert len(found) == len(expected) and {*found} == expected
+
+
 def test_maximal_repeats_of_a_tree(monkeypatch):
     monkeypatch.setattr(repeats, "WINDOW", 3)
     rng = random.Random(4)
