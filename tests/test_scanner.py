@@ -5,6 +5,8 @@ import io
 
 import pytest
 
+from tallyline.plans.normalize import DownloadBatch
+from tallyline.sources import downloads
 from tallyline.sources.downloads import scan_records
 from tallyline.schemas import DOWNLOAD_FILES, DOWNLOAD_LINES
 
@@ -78,3 +80,26 @@ def test_unlisted_files_are_ignored(spark):
     extra = spark.createDataFrame([("other.csv", 1, "a,b")], DOWNLOAD_LINES)
     got = scan_records(manifest, lines.unionByName(extra)).select("source_file").distinct().collect()
     assert {r.source_file for r in got} == set(FILES)
+
+
+def test_two_carriage_returns_at_the_end_of_a_line_end_two_records(spark):
+    manifest, _ = _tables(spark)
+    lines = spark.createDataFrame([("plain.csv", 1, "a,b\r\r"), ("plain.csv", 2, "c,d")], DOWNLOAD_LINES)
+    rows = scan_records(manifest, lines).select("record_no", "cells").orderBy("record_no").collect()
+    assert [tuple(r) for r in rows] == [(0, ["a", "b"]), (1, []), (2, ["c", "d"])]
+
+
+def test_rows_of_one_layout_scan_only_its_files(spark, monkeypatch):
+    manifest, lines = _tables(spark)
+    manifest = manifest.replace({"L3": "L2"}, subset="layout").where("source_file = 'crlf.csv'").unionByName(
+        manifest.where("source_file <> 'crlf.csv'")
+    )
+    scanned = []
+
+    def scan(files, *args, **kwargs):
+        scanned.extend(r.source_file for r in files.collect())
+        return scan_records(files, *args, **kwargs)
+
+    monkeypatch.setattr(downloads, "scan_records", scan)
+    DownloadBatch(manifest, lines).layout_rows("L2").collect()
+    assert scanned == ["crlf.csv"]
