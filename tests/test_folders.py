@@ -77,3 +77,21 @@ def test_no_stage_table_is_left(spark):
     assert glob.glob(stage)
     remove_stage_tables(spark)
     assert not glob.glob(stage)
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/many")
+    for n in range(300):
+        with open(f"{scratch}/many/{n}.csv", "w") as file:
+            file.write(f"first {n}\nsecond {n}\n")
+    listed = spark.createDataFrame([(f"{n}.csv", f"s{n}") for n in range(300)], "file_name string, source_file string")
+    stage = f"{checkpoint_root(spark)}/tallyline/stage/folder_lines"
+    before = set(glob.glob(f"{stage}/*/part-*"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # each file is a part of its own
+    try:
+        lines = folders.folder_lines(spark, f"{scratch}/many", listed)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(set(glob.glob(f"{stage}/*/part-*")) - before) <= 4 * spark.sparkContext.defaultParallelism
+    expected = {(f"s{n}", k, f"{word} {n}") for n in range(300) for k, word in ((1, "first"), (2, "second"))}
+    assert {tuple(r) for r in lines.collect()} == expected
