@@ -72,6 +72,11 @@ def test_amounts_match_binary_rounding(spark, text, value, cents):
         assert Decimal(repr(round(value, 2))).quantize(Decimal("0.01")) == cents
 
 
+def test_dates_need_one_regular_expression(spark):
+    plan = with_download_date(_one_col(spark, ["1/2/24"]), "v", "d")._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") <= 1 and "regexp" not in plan
+
+
 def test_strip_space_removes_unicode_white_space(spark):
     df = _one_col(spark, ["\t a  ", " ", " x　"]).select(strip_space(F.col("v")).alias("s"))
     assert [r.s for r in df.collect()] == ["a", "", "x"]
