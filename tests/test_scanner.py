@@ -2,9 +2,11 @@
 
 import csv
 import io
+import re
 
 import pytest
 
+from tallyline.operators.layouts import interpret
 from tallyline.plans.normalize import DownloadBatch
 from tallyline.sources import downloads
 from tallyline.sources.downloads import scan_records
@@ -75,6 +77,27 @@ def test_small_chunks_give_the_same_records(spark, chunk_lines):
     assert got == expected
 
 
+def test_only_files_with_records_across_lines_need_line_states(spark):
+    manifest, lines = _tables(spark)
+    staged = {}
+    scan_records(manifest, lines, stage=lambda table, name: staged.setdefault(name, table))
+    files = {r.source_file for r in staged["line_states"].select("source_file").distinct().collect()}
+    assert files == {"quoted.csv", "cr_inside.csv", "open_end.csv", "quote_flip.csv"}
+
+
+def test_interpretation_is_short_enough_to_be_compiled(spark, capsys):
+    # Java only interprets methods above 8,000 bytes of code, which makes every record several times slower.
+    interpreted = DownloadBatch(*_tables(spark)).cells.transform(interpret)
+    # An adaptive plan has no code before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        interpreted.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_unlisted_files_are_ignored(spark):
     manifest, lines = _tables(spark)
     extra = spark.createDataFrame([("other.csv", 1, "a,b")], DOWNLOAD_LINES)
