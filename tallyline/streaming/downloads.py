@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyline import schemas
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
-from tallyline.session import path_exists, read_marker, write_marker
+from tallyline.session import materialize, path_exists, read_marker, stage_tables, write_marker
 from tallyline.streaming.reports import as_stream_path
 
 
@@ -136,9 +136,10 @@ class DownloadStream:
         return done
 
     def batch_for(self, runs: DataFrame) -> DownloadBatch:
-        manifest = self.manifest.join(runs.select("load_id"), "load_id", "left_semi")
+        """The downloads of ``runs`` (staged, since many steps read them), picked from all that have arrived."""
+        manifest = materialize(self.manifest.join(runs.select("load_id"), "load_id", "left_semi"), "run_files")
         lines = self.lines.join(manifest.select("source_file"), "source_file", "left_semi")
-        return DownloadBatch(manifest, lines)
+        return DownloadBatch(manifest, materialize(lines, "run_lines"))
 
     def mark_released(self, runs: DataFrame, step: int) -> None:
         runs.select("load_id", "loaded_at", "files", "lines").write.mode("overwrite").parquet(f"{self.root}/released/step={step}")
@@ -171,10 +172,12 @@ def normalize_stream(stream: DownloadStream, end_of_input: bool = True) -> DataF
     step = stream.steps()
     runs = stream.next_runs(end_of_input)
     if runs.limit(1).count() > 0:
-        batch = stream.batch_for(runs)
-        batch.rows.drop("loaded_at").write.mode("overwrite").parquet(f"{stream.root}/normalized/step={step}")
-        batch.rejected_runs.write.mode("overwrite").parquet(f"{stream.root}/quarantine/step={step}")
-        stream.mark_released(runs, step)
+        with stage_tables(spark):
+            runs = materialize(runs, "runs")
+            batch = stream.batch_for(runs)
+            batch.rows.drop("loaded_at").write.mode("overwrite").parquet(f"{stream.root}/normalized/step={step}")
+            batch.rejected_runs.write.mode("overwrite").parquet(f"{stream.root}/quarantine/step={step}")
+            stream.mark_released(runs, step)
         write_marker(spark, f"{stream.root}/steps/{step}", "normalized")
     rows = stream.of_steps("normalized", ROWS)
     return rows.join(stream.released_runs().select("load_id", "step"), ["load_id", "step"], "left_semi").drop("step")
@@ -219,11 +222,13 @@ def load_stream(
     runs = runs.unionByName(loaded.join(runs.select("load_id"), "load_id", "left_anti"))
 
     step = stream.steps()
-    batch = stream.batch_for(runs)
-    batch.rejected_runs.write.mode("overwrite").parquet(f"{stream.root}/quarantine/step={step}")
     version = f"{step}-{uuid.uuid4().hex}"
-    load = LedgerLoad(batch, *ledger(kept), rules, known=current[0] if again else None)
-    loaded = apply_load(load, ledger_root, version)
-    stream.mark_released(runs, step)
+    with stage_tables(spark):
+        runs = materialize(runs, "runs")
+        batch = stream.batch_for(runs)
+        batch.rejected_runs.write.mode("overwrite").parquet(f"{stream.root}/quarantine/step={step}")
+        load = LedgerLoad(batch, *ledger(kept), rules, known=current[0] if again else None)
+        loaded = apply_load(load, ledger_root, version)
+        stream.mark_released(runs, step)
     write_marker(spark, f"{stream.root}/steps/{step}", f"{version} {kept[-1][0] if kept else -1}")
     return loaded

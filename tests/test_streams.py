@@ -1,9 +1,12 @@
 """Streams fed in several pieces: released runs and changes of the report."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from tallyline import schemas, session
 from tallyline.plans import jobs, reports
 from tallyline.sources import tables as T
 from tallyline.streaming import releases as R
@@ -116,3 +119,17 @@ def test_late_lines_of_released_runs_are_not_lost(spark, scratch):
     moved = [key for key, number in ids.items() if key in after.values() and after.get(number) != key]
     assert not moved
     assert values(load_stream(streams[1], *stored)[0]) == values(ledger)
+
+
+def test_released_downloads_are_staged_only_during_the_step(spark, scratch):
+    # One made-up file with a single transaction.
+    files = [("a.csv", 1, dt.datetime(2025, 1, 5), 7, "Bank", "Acct", "Checking", 0, "L3")]
+    lines = [("a.csv", 1, "Date,Amount,Description"), ("a.csv", 2, "1/2/2025,-4.50,Cafe")]
+    spark.createDataFrame(files, schemas.DOWNLOAD_FILES).write.parquet(f"{scratch}/files")
+    spark.createDataFrame(lines, schemas.DOWNLOAD_LINES).write.parquet(f"{scratch}/lines")
+    stream = DownloadStream(spark, f"{scratch}/files", f"{scratch}/lines", f"{scratch}/progress")
+    stream.ingest()
+    before = list(session._staged)
+    rows = normalize_stream(stream).collect()
+    assert [(r.source_file, r.description) for r in rows] == [("a.csv", "Cafe")]
+    assert session._staged == before
