@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tallyline.operators.layouts import interpret
+from tallyline.operators.layouts import cell_places, interpret
 from tallyline.plans.normalize import DownloadBatch
 from tallyline.sources import downloads
 from tallyline.sources.downloads import scan_records
@@ -98,6 +98,21 @@ def test_interpretation_is_short_enough_to_be_compiled(spark, capsys):
     assert sizes and max(sizes) <= 8000
 
 
+def test_cells_are_looked_up_by_header_not_by_file(spark):
+    # Made-up files: twenty with one header, and one with other columns, a preamble and a record across lines.
+    names = [f"{n}.csv" for n in range(20)]
+    files = [(name, 1, None, n, "Bank", "Acct", "Checking", 0, "L3") for n, name in enumerate(names)]
+    manifest = spark.createDataFrame([*files, ("other.csv", 1, None, 99, "Bank", "Acct", "Checking", 1, "L3")], DOWNLOAD_FILES)
+    texts = {name: ["Date,Amount,Description", f"1/2/2025,{n},Cafe"] for n, name in enumerate(names)}
+    texts["other.csv"] = ["Export", "Description,Note,Date,Amount", '"two', 'lines",x,1/3/2025,7']
+    lines = [(name, n + 1, line) for name, ls in texts.items() for n, line in enumerate(ls)]
+    batch = DownloadBatch(manifest, spark.createDataFrame(lines, DOWNLOAD_LINES))
+    assert cell_places(batch.records).count() == 2
+    got = {(r.source_file, r.record_no, r.date_text, r.amount_text, r.description_text) for r in batch.cells.collect()}
+    expected = {(name, 1, "1/2/2025", str(n), "Cafe") for n, name in enumerate(names)}
+    assert got == expected | {("other.csv", 2, "1/3/2025", "7", "two\nlines")}
+
+
 def test_unlisted_files_are_ignored(spark):
     manifest, lines = _tables(spark)
     extra = spark.createDataFrame([("other.csv", 1, "a,b")], DOWNLOAD_LINES)
