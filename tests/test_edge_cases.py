@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.operators import checks
 from tallyline.plans import recovery
 from tallyline.plans.load import LedgerLoad, apply_load
 from tallyline.plans.normalize import DownloadBatch
@@ -195,3 +196,24 @@ def test_sound_files_of_rejected_runs_are_recovered(spark, scratch):
     assert after[0].count() == 4 and {r.account_id for r in after[1].collect()} == {1, 3, 5}
     assert spark.read.parquet(f"{scratch}/first/quarantine/files").count() == 4
     assert not any(added for _, _, added in recover(*after, "second").values())
+
+
+def test_stored_keys_are_not_summed_up_to_find_unseen_rows(spark, capsys):
+    # Made-up rows: one stored twice, one new.
+    key = "account_id int, transaction_date date, amount decimal(12,2), description string"
+    day = dt.date(2025, 1, 2)
+    stored, new = (1, day, Decimal("-4.50"), None), (1, day, Decimal("-4.50"), "Cafe")
+    load = LedgerLoad(None, spark.createDataFrame([stored, stored], key), None, None)
+    load.rows = spark.createDataFrame([(*stored[:3], ""), (*new[:3], "Cafe")], key.replace("description", "dedupe_description"))
+    load.date_range = (day, day)
+    assert [r.dedupe_description for r in load.unseen.collect()] == ["Cafe"]
+    load.unseen.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_null_count_is_the_number_of_missing_values_listed(spark):
+    # Made-up rows with missing values.
+    rows = [(None, None, None), (1, None, "x"), (2, 3, None)]
+    entries = spark.createDataFrame(rows, "transaction_id long, account_id int, description string")
+    assert checks.null_count(entries, "ledger_entries").first().v == checks.null_required(entries, "ledger_entries").count() == 3
+    assert checks.null_count(entries.limit(0), "ledger_entries").first().v == 0
