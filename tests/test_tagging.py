@@ -42,3 +42,17 @@ def test_rules_are_tested_only_where_they_may_match(monkeypatch):
     found = RuleSearch(rules).priorities(texts.slice(100), pa.array([0] * 900))
     assert found.to_pylist() == [n if n < 200 else None for n in range(100, 1000)]
     assert sum(tested) < 200 * 900 / 20
+
+
+def test_batches_are_searched_together():
+    searched = []
+
+    class Counted(RuleSearch):
+        def priorities(self, texts, signs):
+            searched.append(len(texts))
+            return super().priorities(texts, signs)
+
+    batches = [(pa.array([f"SHOP {n}", None]), pa.array([-1, 0], pa.int32())) for n in range(20)]
+    found = tagging.search_batches(Counted([Rule(7, "shop", "%SHOP 1%", "neg")]), iter(batches))
+    assert [p for part in found for p in part.to_pylist()] == [p for n in range(20) for p in (7 if str(n)[0] == "1" else None, None)]
+    assert len(searched) <= 3 and sum(searched) == 40
