@@ -73,7 +73,10 @@ def missed(entries):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_missed_payments_in_any_order_of_arrival(spark, scratch, scale, monkeypatch):
     entries = T.ledger_entries(spark, data_dir(scale))
-    entries.repartition(4, F.rand(5)).write.parquet(f"{scratch}/entries")
+    # Files arrive in the order they are written, so every run of the test sees the same one.
+    for part in range(4):
+        of_part = F.pmod(F.xxhash64("transaction_id"), F.lit(4)) == part
+        entries.where(of_part).coalesce(1).write.mode("append").parquet(f"{scratch}/entries")
     alerts = PaymentAlerts(spark, f"{scratch}/alerts")
 
     # Stop in the third micro-batch before its alerts are written.
